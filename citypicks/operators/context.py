@@ -22,7 +22,10 @@ RULE_FIELDS = ["day_category", "start_hour", "end_hour", "phase_name", "rekomend
 
 
 def instant_micros(instant) -> int:
-    """Epoch microseconds of an instant given as a datetime (naive means UTC) or ISO text."""
+    """Epoch microseconds of an instant given as epoch microseconds, a datetime
+    (naive means UTC) or ISO text."""
+    if isinstance(instant, int):
+        return instant
     if isinstance(instant, str):
         instant = _dt.datetime.fromisoformat(instant.replace("Z", "+00:00"))
     if instant.tzinfo is None:

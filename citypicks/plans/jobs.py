@@ -279,10 +279,11 @@ def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: Dat
 
 
 def _contexts_with_recs(ctx: DataFrame, spark: SparkSession, root: str, seed: int, ts: str,
-                        salt: list[str] | None = None) -> DataFrame:
+                        salt: list[str] | None = None, readings: DataFrame | None = None) -> DataFrame:
     features, gold = gold_inputs(spark, root)
+    readings = readings if readings is not None else inputs.weather_readings(spark, root)
     weathered, per_set = recommendations_for_contexts(
-        ctx, silver_rules(spark, root), silver_holidays(spark, root), inputs.weather_readings(spark, root),
+        ctx, silver_rules(spark, root), silver_holidays(spark, root), readings,
         features, gold, seed, ts=ts, salt=salt)
     joined = weathered.withColumn("_rain", C.is_rain("main")).join(F.broadcast(per_set), "set_key")
     return ranking.advise(joined, F.col("_rain"))
