@@ -28,8 +28,7 @@ def clean_survey(lines: DataFrame, archetypes=preset.ARCHETYPES, null_tokens=pre
     naming the column.  Repeated lines give repeated rows.
     Columns: file_name, line_no, archetype, timestamp, gender, ciri_fisik, habitat.
     """
-    unwrapped = S.unwrap_survey_lines(S.decode_survey_lines(lines))
-    headers = S._header_lines(unwrapped)
+    data = S.decoded_with_headers(lines)
     problems = []
     for prefix in _prefixes(archetypes):
         trait, loc = f"{prefix}_fisik_cowo", f"{prefix}_lokasi"
@@ -37,8 +36,8 @@ def clean_survey(lines: DataFrame, archetypes=preset.ARCHETYPES, null_tokens=pre
         problems.append(F.when(bad, F.concat(F.lit("survey file "), F.col("file_name"),
                                              F.lit(f" has column {trait} but no column {loc}"))))
     problem = F.coalesce(*problems)
-    checked = headers.where(F.assert_true(problem.isNull(), problem).isNull())
-    parsed = S.parse_survey_csv(unwrapped, null_tokens, headers=checked)
+    checked = data.where(F.assert_true(problem.isNull(), problem).isNull())
+    parsed = S.parse_with_headers(checked, null_tokens)
     answers = F.array(*[
         F.struct(F.lit(name).alias("archetype"),
                  F.try_element_at("fields", F.lit(f"{prefix}_fisik_cowo")).alias("ciri_fisik"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from citypicks import preset
 from citypicks.functions import columns as C
-from citypicks.operators.sizing import broadcast_if_small
 
 RULE_FIELDS = ["day_category", "start_hour", "end_hour", "phase_name", "rekomendasi_prioritas", "categories"]
 
@@ -63,7 +62,8 @@ def apply_holidays(ctx: DataFrame, holidays: DataFrame, holiday_day: str = prese
     Adds is_holiday, day_category and holiday_name; one row per context even
     when a date carries several holidays.
     """
-    dates = broadcast_if_small(holiday_dates(holidays).withColumnRenamed("date", "_hdate"))
+    # The calendar is a Parquet dimension: Spark broadcasts it from its file size, else shuffles.
+    dates = holiday_dates(holidays).withColumnRenamed("date", "_hdate")
     joined = ctx.join(dates, ctx["local_date"] == dates["_hdate"], "left")
     is_holiday = F.col("_hdate").isNotNull()
     return (joined.withColumn("is_holiday", is_holiday)
@@ -84,7 +84,7 @@ def rule_grid(rules: DataFrame, day_names=preset.DAY_NAMES) -> DataFrame:
     days = F.array(*[F.lit(d) for d in day_names])
     grid = spark.range(len(day_names) * 24).select(
         F.get(days, (F.col("id") / 24).cast("int")).alias("_day"), (F.col("id") % 24).cast("int").alias("hour"))
-    r = broadcast_if_small(rules.select(*[F.col(c).alias(f"_r_{c}") for c in RULE_FIELDS]))
+    r = rules.select(*[F.col(c).alias(f"_r_{c}") for c in RULE_FIELDS])
     cond = ((grid["_day"] == r["_r_day_category"]) & (r["_r_start_hour"] <= grid["hour"])
             & (grid["hour"] < r["_r_end_hour"]))
     rule = F.struct(*[F.col(f"_r_{c}").alias(c) for c in RULE_FIELDS])
@@ -107,6 +107,7 @@ def match_rules(ctx: DataFrame, grid: DataFrame, hour: str = "local_hour") -> Da
 
     Adds ``rule`` (struct or null), ``categories`` and ``set_key``.
     """
+    # The grid has exactly 7 x 24 rows.
     g = F.broadcast(grid.select(F.col("day_category").alias("_g_day"), F.col("hour").alias("_g_hour"),
                                 "rule", "categories", "set_key"))
     joined = ctx.join(g, (ctx["day_category"] == g["_g_day"]) & (ctx[hour] == g["_g_hour"]), "left")

@@ -91,7 +91,7 @@ def personalized_candidates(features: DataFrame, gold: DataFrame, open_sets: Dat
     Columns: set_key, archetype, nama_tempat, lat, lon, kategori, score, metode.
     """
     spark = features.sparkSession
-    open_cats = open_sets.select("set_key", F.explode("categories").alias("kategori")).distinct()
+    open_cats = open_sets.select("set_key", F.explode(F.array_distinct("categories")).alias("kategori"))
     present = F.broadcast(features.select("archetype").distinct())
     liked = F.broadcast(affinity_pairs(spark, archetypes)).join(present, "archetype", "left_semi")
     return (open_cats.join(liked, "kategori").join(F.broadcast(gold), "kategori")

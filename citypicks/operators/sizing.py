@@ -19,3 +19,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small, much-reused table once and cut its lineage.
+
+    The rows are written as Parquet into a fresh folder under the session's
+    checkpoint dir and read back, so consumers (joins, scalar subqueries) read
+    the stored rows instead of re-running the cleaning behind them, and a lost
+    executor does not force a recompute.  One job computes the table.
+    """
+    import uuid
+
+    from citypicks.plans.inputs import work_root
+
+    path = f"{work_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,6 +21,7 @@ from citypicks import preset, schemas
 from citypicks.functions import columns as C
 from citypicks.operators import cleaning, context, ranking, serving
 from citypicks.operators import weather as W
+from citypicks.operators.sizing import materialize
 from citypicks.plans import inputs
 from citypicks.sources import holidays as H
 from citypicks.sources import lake
@@ -184,8 +185,13 @@ def weather_summary(spark: SparkSession, root: str, instant=DEFAULT_INSTANT) ->
 # ------------------------------------------------------------------ ranking
 
 def gold_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(gold_features, gold_locations) from the raw inputs."""
-    return ranking.gold_features(silver_survey(spark, root)), ranking.gold_locations(silver_places(spark, root))
+    """(gold_features, gold_locations) from the raw inputs, each computed once.
+
+    Both are bounded (at most one row per configured archetype, at most 300
+    places) and feed several joins, so they are checkpointed.
+    """
+    return (materialize(ranking.gold_features(silver_survey(spark, root))),
+            materialize(ranking.gold_locations(silver_places(spark, root))))
 
 
 def score_places(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +235,7 @@ def recommend_at(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, seed:
     recs = ranking.recommend_for_sets(sets, features, gold, seed)
     snap = W.weather_snapshot(readings if readings is not None else inputs.weather_readings(spark, root), instant)
     rain = snap.select(C.is_rain("main").alias("rain")).scalar()
-    return ranking.advise(recs, rain).select(*schemas.RECOMMENDATION_COLUMNS)
+    return materialize(ranking.advise(recs, rain).select(*schemas.RECOMMENDATION_COLUMNS))
 
 
 def recommend_top10(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, seed: int = preset.DEFAULT_SEED) -> DataFrame:
@@ -274,7 +280,8 @@ def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: Dat
     weathered = W.weather_at(timed, readings, ts=ts, salt=salt)
     sets = context.rule_grid(rules).select("set_key", "categories").unionByName(
         rules.sparkSession.range(1).select(F.lit("").alias("set_key"), ranking.EMPTY_CATEGORIES.alias("categories")))
-    per_set = ranking.recommend_for_sets(sets, features, gold, seed)
+    # At most 169 category sets (168 grid cells and the empty set) x 80 rows.
+    per_set = materialize(ranking.recommend_for_sets(sets, features, gold, seed))
     return weathered, per_set
 
 

@@ -18,18 +18,42 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 
+def _file_facts(lines: DataFrame) -> DataFrame:
+    """One aggregate per file: whether every line is valid UTF-8, and the first
+    line that is non-empty after unwrapping under either decoding.
+
+    Columns: file_name, _utf8, _first_utf8, _first_latin1 (structs of line_no, text).
+    """
+    as_utf8 = F.col("line").cast("string")
+    as_latin1 = F.decode("line", LATIN1)
+
+    def first_nonempty(text):
+        unwrapped = C.unwrap_quoted(text)
+        return F.min_by(F.struct(F.col("line_no"), unwrapped.alias("text")),
+                        F.when(unwrapped != "", F.col("line_no")))
+
+    return lines.groupBy("file_name").agg(
+        F.bool_and(F.is_valid_utf8(as_utf8)).alias("_utf8"),
+        first_nonempty(as_utf8).alias("_first_utf8"),
+        first_nonempty(as_latin1).alias("_first_latin1"))
+
+
+def _decode(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    as_text = F.col("line").cast("string")
+    return (lines.join(facts, "file_name")
+            .select("file_name", "line_no",
+                    F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
+                    F.when(F.col("_utf8"), as_text).otherwise(F.decode("line", LATIN1)).alias("text"),
+                    F.when(F.col("_utf8"), F.col("_first_utf8")).otherwise(F.col("_first_latin1")).alias("_header")))
+
+
 def decode_survey_lines(lines: DataFrame) -> DataFrame:
     """Decode every line, choosing UTF-8 when all lines of its file are valid
     UTF-8 and Latin-1 otherwise (Latin-1 decodes any byte, so nothing fails).
 
     Columns: file_name, line_no, encoding, text.
     """
-    as_text = F.col("line").cast("string")
-    per_file = lines.groupBy("file_name").agg(F.bool_and(F.is_valid_utf8(as_text)).alias("_utf8"))
-    return (lines.join(per_file, "file_name")
-            .select("file_name", "line_no",
-                    F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
-                    F.when(F.col("_utf8"), as_text).otherwise(F.decode("line", LATIN1)).alias("text")))
+    return _decode(lines, _file_facts(lines)).drop("_header")
 
 
 def unwrap_survey_lines(decoded: DataFrame) -> DataFrame:
@@ -49,6 +73,18 @@ def _header_lines(unwrapped: DataFrame) -> DataFrame:
                         F.transform(C.csv_fields("_header"), C.normalize_header).alias("names"))
 
 
+def decoded_with_headers(lines: DataFrame) -> DataFrame:
+    """Unwrapped lines with their file's header, from a single per-file aggregate.
+
+    Columns: file_name, line_no, text, header_line_no, names.
+    """
+    decoded = _decode(lines, _file_facts(lines))
+    return decoded.select(
+        "file_name", "line_no", C.unwrap_quoted("text").alias("text"),
+        F.col("_header.line_no").alias("header_line_no"),
+        F.transform(C.csv_fields(F.col("_header.text")), C.normalize_header).alias("names"))
+
+
 def survey_headers(unwrapped: DataFrame) -> DataFrame:
     """Normalized column names of every file.  Columns: file_name, position, column_name."""
     return (_header_lines(unwrapped)
@@ -65,13 +101,17 @@ def parse_survey_csv(unwrapped: DataFrame, null_tokens=preset.NULL_TOKENS,
     Columns: file_name, line_no, fields map<string,string>.
     """
     hdr = headers if headers is not None else _header_lines(unwrapped)
-    data = (unwrapped.join(hdr, "file_name")
-            .where((F.col("line_no") > F.col("header_line_no")) & (F.col("text") != "")))
+    return parse_with_headers(unwrapped.join(hdr, "file_name"), null_tokens).drop("names")
+
+
+def parse_with_headers(data: DataFrame, null_tokens=preset.NULL_TOKENS) -> DataFrame:
+    """Like ``parse_survey_csv`` for lines that already carry header_line_no and names."""
+    data = data.where((F.col("line_no") > F.col("header_line_no")) & (F.col("text") != ""))
     values = F.transform(F.col("names"), lambda _n, i: C.null_if_token(F.get(F.col("_fields"), i), null_tokens))
     entries = F.zip_with(F.col("names"), values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
     first_only = F.filter(entries, lambda e, i: F.array_position(F.col("names"), e["key"]) == i + 1)
     return (data.withColumn("_fields", C.csv_fields("text"))
-            .select("file_name", "line_no", F.map_from_entries(first_only).alias("fields")))
+            .select("file_name", "line_no", "names", F.map_from_entries(first_only).alias("fields")))
 
 
 def land_bronze(lines: DataFrame) -> DataFrame:
