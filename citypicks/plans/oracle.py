@@ -1,7 +1,7 @@
 """DuckDB SQL that states what several jobs return, over the raw input tables
 registered as views under their names.  Tests compare the jobs with it.
 
-The .sql files beside this module use ``$instant`` (a UTC timestamp literal)
+The .sql files in ``sql/`` beside this module share ``_common.sql`` and use ``$instant`` (a UTC timestamp literal)
 and ``$seed``; ``load`` fills in the jobs' defaults.
 """
 
@@ -15,9 +15,13 @@ from citypicks.plans.jobs import DEFAULT_INSTANT
 
 
 def load(name: str, instant: str = DEFAULT_INSTANT, seed: int = preset.DEFAULT_SEED) -> str:
-    text = resources.files("citypicks.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    folder = resources.files("citypicks.plans").joinpath("sql")
+    common = folder.joinpath("_common.sql").read_text(encoding="utf-8")
+    common = "\n".join(line for line in common.splitlines() if not line.startswith("--"))
+    text = folder.joinpath(f"{name}.sql").read_text(encoding="utf-8")
     ts = instant.replace("T", " ").replace("Z", "")
-    return Template(text).substitute(instant=f"TIMESTAMPTZ '{ts}+00'", seed=str(seed))
+    params = {"instant": f"TIMESTAMPTZ '{ts}+00'", "seed": str(seed)}
+    return Template(Template(text).safe_substitute(common=common)).safe_substitute(params)
 
 
 def names() -> list[str]:
