@@ -54,7 +54,8 @@ def resolve_selection(requests: DataFrame, options: DataFrame, keys: list[str] |
     """
     keys = keys or []
     wanted = F.coalesce(F.col("archetype"), F.lit(default))
-    opts = F.broadcast(options.select(*keys, F.col("archetype").alias("_opt"), F.col("has_rows").alias("_has")))
+    opts = F.broadcast(options.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+                                      F.col("archetype").alias("_opt"), F.col("has_rows").alias("_has")))
     first = options.where(F.col("position") == 1).select(*keys, F.col("archetype").alias("_first"),
                                                          F.col("has_rows").alias("_first_has"))
     base = requests.withColumn("requested", F.col("archetype")).withColumn("_wanted", wanted)
@@ -63,10 +64,8 @@ def resolve_selection(requests: DataFrame, options: DataFrame, keys: list[str] |
     else:
         first_row = first.agg(F.first(F.struct("_first", "_first_has")).alias("f")).scalar()
         base = base.withColumn("_first", first_row["_first"]).withColumn("_first_has", first_row["_first_has"])
-    cond = [base[k] == opts[k] for k in keys] + [base["_wanted"] == opts["_opt"]]
-    joined = base.join(opts, cond, "left")
-    for k in keys:
-        joined = joined.drop(opts[k])
+    cond = [F.col(k) == F.col(f"_o_{k}") for k in keys] + [F.col("_wanted") == F.col("_opt")]
+    joined = base.join(opts, cond, "left").drop(*[f"_o_{k}" for k in keys])
     hit = F.col("_opt").isNotNull()
     return (joined.withColumn("selected", F.when(hit, F.col("_opt")).otherwise(F.col("_first")))
             .withColumn("selected_has_rows", F.coalesce(F.when(hit, F.col("_has")).otherwise(F.col("_first_has")),

@@ -194,4 +194,59 @@ recommend_top10 AS (
               THEN '#9d174d' ELSE '#f9a8d4' END AS warna_border,
          t.rank_urutan
   FROM top10 t CROSS JOIN instant_weather w
-  WHERE t.rank_urutan <= 10)
+  WHERE t.rank_urutan <= 10),
+options AS (
+  SELECT archetype, CAST(row_number() OVER (ORDER BY position) AS INTEGER) AS position
+  FROM (SELECT archetype, position FROM archetype_preset
+        WHERE archetype IN (SELECT archetype FROM recommend_top10 WHERE archetype <> 'Global')
+        UNION ALL
+        SELECT archetype, position FROM archetype_preset
+        WHERE NOT EXISTS (SELECT 1 FROM recommend_top10 WHERE archetype IN (SELECT archetype FROM archetype_preset)
+                                                          AND archetype <> 'Global'))),
+selection AS (
+  SELECT q.request_id, q.archetype AS requested,
+         CASE WHEN coalesce(q.archetype, 'Sporty') IN (SELECT archetype FROM options) THEN coalesce(q.archetype, 'Sporty')
+              ELSE (SELECT archetype FROM options WHERE position = 1) END AS selected
+  FROM requests_once q),
+lookup AS (
+  SELECT s.request_id, s.selected, false AS is_fallback, r.*
+  FROM selection s JOIN recommend_top10 r ON r.archetype = s.selected
+  UNION ALL
+  SELECT s.request_id, s.selected, true AS is_fallback, r.*
+  FROM selection s JOIN recommend_top10 r ON r.archetype = 'Global'
+  WHERE NOT EXISTS (SELECT 1 FROM recommend_top10 x WHERE x.archetype = s.selected)),
+served AS (
+  SELECT request_id, selected AS selected_archetype, CAST(position AS INTEGER) AS position,
+         CASE WHEN position = 1 THEN 'hero' ELSE 'alternative' END AS role, is_fallback, nama_tempat, kategori, lat, lon,
+         rank_urutan, pesan_strategi, warna_border,
+         'https://www.google.com/maps?q=' || printf('%.7f', lat) || ',' || printf('%.7f', lon) AS maps_url,
+         nama_tempat || ' (' || kategori || ')' AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                     ORDER BY md5(concat_ws('|', '$seed', CAST(request_id AS VARCHAR),
+                                                            CAST(rank_urutan AS VARCHAR))), rank_urutan) AS position
+        FROM lookup)
+  WHERE position <= 5),
+rule_groups AS (
+  SELECT row_number() OVER () AS gid, *
+  FROM (SELECT DISTINCT day_category, start_hour, end_hour, rekomendasi_prioritas, categories FROM rules_clean
+        UNION ALL
+        SELECT NULL, NULL, NULL, NULL, []::VARCHAR[])),
+category_sets AS (
+  SELECT DISTINCT categories FROM rule_groups
+  UNION SELECT coalesce(categories, []::VARCHAR[]) FROM rule_cells),
+set_top10 AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY categories, archetype ORDER BY score DESC,
+             md5(concat_ws('|', '$seed', archetype, kategori, nama_tempat, CAST(round(lat * 1e7) AS BIGINT)::VARCHAR,
+                           CAST(round(lon * 1e7) AS BIGINT)::VARCHAR))) AS rank_urutan
+    FROM (SELECT s.categories, f.archetype, g.nama_tempat, g.lat, g.lon, g.kategori, g.score, 'Personalized' AS metode
+          FROM category_sets s, gold_features f JOIN affinity a USING (archetype)
+               JOIN gold_locations g ON g.kategori = a.kategori
+          WHERE list_contains(s.categories, g.kategori)
+          UNION ALL
+          SELECT s.categories, m.archetype, p.nama_tempat, p.lat, p.lon, p.kategori, p.score, 'Global Top (Fallback)'
+          FROM category_sets s, missing_segments m, fallback_pool p) c)
+  WHERE rank_urutan <= 10),
+readings_once AS (
+  SELECT reading_id, fetched_at FROM readings_parsed)
+
