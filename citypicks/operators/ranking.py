@@ -160,4 +160,6 @@ def advise(recs: DataFrame, rain: Column, indoor=preset.INDOOR_CATEGORIES) -> Da
             .withColumn("warna_border", F.when(warn, F.lit(preset.RAIN_COLOUR)).otherwise(F.lit(preset.FAIR_COLOUR))))
 
 
-EMPTY_CATEGORIES = F.array().cast(T.ArrayType(T.StringType()))
+def empty_categories() -> Column:
+    """An empty category list, typed."""
+    return F.array().cast(T.ArrayType(T.StringType()))

@@ -252,7 +252,7 @@ def rule_groups(rules: DataFrame) -> DataFrame:
     none = spark.range(1).select(F.lit(None).cast("string").alias("day_category"),
                                  F.lit(None).cast("int").alias("start_hour"), F.lit(None).cast("int").alias("end_hour"),
                                  F.lit(None).cast("string").alias("rekomendasi_prioritas"),
-                                 ranking.EMPTY_CATEGORIES.alias("categories"))
+                                 ranking.empty_categories().alias("categories"))
     return groups.unionByName(none).withColumn("set_key", context.category_set_key(F.col("categories")))
 
 
@@ -279,7 +279,7 @@ def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: Dat
     timed = context.time_context(ctx, rules, holidays, ts=ts)
     weathered = W.weather_at(timed, readings, ts=ts, salt=salt)
     sets = context.rule_grid(rules).select("set_key", "categories").unionByName(
-        rules.sparkSession.range(1).select(F.lit("").alias("set_key"), ranking.EMPTY_CATEGORIES.alias("categories")))
+        rules.sparkSession.range(1).select(F.lit("").alias("set_key"), ranking.empty_categories().alias("categories")))
     # At most 169 category sets (168 grid cells and the empty set) x 80 rows.
     per_set = materialize(ranking.recommend_for_sets(sets, features, gold, seed))
     return weathered, per_set
