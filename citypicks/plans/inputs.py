@@ -15,6 +15,19 @@ from citypicks import schemas
 from citypicks.sources.lake import input_path, read_parquet_or_empty
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Large inputs already split into many partitions and pass through as they
+    are; a small input stored in one file would otherwise run its per-row
+    parsing in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, root: str, name: str, schema, optional: bool) -> DataFrame:
     path = input_path(root, name)
     if optional:
@@ -23,11 +36,11 @@ def _read(spark: SparkSession, root: str, name: str, schema, optional: bool) ->
 
 
 def survey_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "survey_lines", schemas.SURVEY_LINES, True)
+    return spread(_read(spark, root, "survey_lines", schemas.SURVEY_LINES, True))
 
 
 def osm_elements(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "osm_elements", schemas.OSM_ELEMENTS, False)
+    return spread(_read(spark, root, "osm_elements", schemas.OSM_ELEMENTS, False))
 
 
 def weather_readings(spark: SparkSession, root: str) -> DataFrame:
