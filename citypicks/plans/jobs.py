@@ -372,8 +372,11 @@ def serve_requests_in_context(spark: SparkSession, root: str, seed: int = preset
         ts="requested_at", salt=["request_id"])
     keyed = weathered.select("request_id", "requested_at", "archetype", "set_key",
                              F.col("main").alias("weather_main"), C.is_rain("main").alias("_rain"))
+    # Every context's set comes from the week grid (or is empty), so the grid bounds the keys.
+    universe = context.rule_grid(rules).select("set_key").unionByName(
+        spark.range(1).select(F.lit("").alias("set_key"))).distinct()
     served = serving.serve(keyed, per_set, seed, keys=["set_key"], extra=["requested_at", "weather_main"],
-                           universe=weathered.select("set_key").distinct(), rain="_rain")
+                           universe=F.broadcast(universe), rain="_rain")
     return served.select("request_id", "requested_at", "selected_archetype", "position", "role", "is_fallback",
                          "nama_tempat", "kategori", "lat", "lon", "rank_urutan",
                          "pesan_strategi", "warna_border", "maps_url", "label", "weather_main")
