@@ -392,3 +392,43 @@ def distinct_segments(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, s
 
 def count_published(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, seed: int = preset.DEFAULT_SEED) -> DataFrame:
     return serving.count_published(recommend_at(spark, root, instant, seed))
+
+
+# ------------------------------------------------------------------ reports
+
+def request_load_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard load per local weekday and hour: distinct requests, distinct
+    sessions and requests without a selected archetype.
+
+    Retried copies count once.  One aggregate, combined in each task before
+    the shuffle, so a very busy session (a lobby kiosk) costs no more than
+    others.  Columns: weekday, local_hour, requests, sessions, unselected.
+    """
+    reqs = _dedup_requests(spark, root).select("request_id", "session_id", "archetype",
+                                               F.col("requested_at").alias("ts"))
+    local = context.local_time(reqs)
+    return local.groupBy("weekday", "local_hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count(F.when(F.col("archetype").isNull(), 1)).alias("unselected"))
+
+
+def weather_feed_health(spark: SparkSession, root: str, late_after_minutes: int = 60) -> DataFrame:
+    """Daily health of the weather feed by UTC fetch date.
+
+    responses counts landed rows (copies included); readings, usable, errors
+    (status other than 200) and late (landed more than ``late_after_minutes``
+    after the fetch) count distinct readings.  One pass over the raw rows.
+    Columns: fetch_date, responses, readings, usable, errors, late.
+    """
+    raw = inputs.weather_readings(spark, root)
+    f = WS.payload_fields(F.col("http_status"), F.col("payload"))
+    late = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > F.lit(late_after_minutes * 60_000_000)
+    return (raw.select(C.local_date("fetched_at", 0).alias("fetch_date"), "reading_id", f["usable"].alias("usable"),
+                       (F.col("http_status") != 200).alias("error"), late.alias("late"))
+            .groupBy("fetch_date").agg(
+                F.count(F.lit(1)).alias("responses"),
+                F.count_distinct("reading_id").alias("readings"),
+                F.count_distinct(F.when(F.col("usable"), F.col("reading_id"))).alias("usable"),
+                F.count_distinct(F.when(F.col("error"), F.col("reading_id"))).alias("errors"),
+                F.count_distinct(F.when(F.col("late"), F.col("reading_id"))).alias("late")))
