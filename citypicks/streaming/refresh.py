@@ -36,8 +36,9 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
 
     Survey, places, rules and holidays come from ``root``.  Each batch stores
     its new readings, then recomputes every tick from the start of the day of
-    the batch's earliest reading up to the latest reading seen, replacing those
-    days' tick partitions.  A late reading therefore rewrites the ticks whose
+    the batch's earliest reading (or of the previous batches' latest reading,
+    if earlier) up to the latest reading seen, replacing those days' tick
+    partitions.  A late reading therefore rewrites the ticks whose
     weather it changes, and a replayed batch rewrites the same partitions.
     """
     stream = read_stream(spark, source, schemas.WEATHER_READINGS, max_files_per_trigger)
@@ -55,7 +56,11 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
                                                F.max(F.unix_micros("fetched_at"))).first()
         if batch_min is None or last_seen is None:
             return
-        start = max(batch_min - batch_min % _DAY_MICROS, first_seen)
+        # Ticks after the previous batches' last reading were not written yet either.
+        before = spark.read.parquet(raw_sink).where(F.col(BATCH) < batch_id).agg(
+            F.max(F.unix_micros("fetched_at"))).first()[0]
+        since = batch_min if before is None else min(batch_min, before)
+        start = max(since - since % _DAY_MICROS, first_seen)
         ticks = jobs.half_hour_ticks(everything, start, last_seen)
         recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=everything)
         out = recs.select(*[f.name for f in TICK_SCHEMA.fields]).withColumn(TICK_DATE, C.local_date("tick", 0))

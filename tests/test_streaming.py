@@ -45,7 +45,7 @@ def test_refresh_stream_equals_replay(spark, data_dir, scratch):
     refresh.refresh(spark, root, src, f"{scratch}/sink", f"{scratch}/cp", max_files_per_trigger=1)
     got = compare.spark_rows(refresh.read_ticks(spark, f"{scratch}/sink"))
     want = compare.spark_rows(jobs.replay_refresh_cycles(spark, root))
-    assert Counter(got) == Counter(want)
+    assert Counter(got) == Counter(want), compare.diff(got, want)
 
 
 def test_serve_stream_equals_batch(spark, data_dir, scratch):
@@ -57,3 +57,21 @@ def test_serve_stream_equals_batch(spark, data_dir, scratch):
     got = compare.spark_rows(refresh.read_served(spark, f"{scratch}/sink"))
     want = compare.spark_rows(jobs.serve_requests_in_context(spark, root))
     assert Counter(got) == Counter(want)
+
+
+def test_refresh_stream_fills_ticks_between_batches_with_a_gap(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    readings = spark.read.parquet(f"{root}/weather_readings.parquet")
+    cut = readings.agg(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
+    early = readings.where(F.unix_micros("fetched_at") < cut - 3 * 86_400_000_000)
+    late = readings.where(F.unix_micros("fetched_at") >= cut)
+    early.write.parquet(f"{scratch}/src/a")
+    late.write.parquet(f"{scratch}/src/b")
+    src = f"{scratch}/src/*"
+    refresh.refresh(spark, root, src, f"{scratch}/sink", f"{scratch}/cp", max_files_per_trigger=1)
+    got = compare.spark_rows(refresh.read_ticks(spark, f"{scratch}/sink"))
+    kept = early.unionByName(late)
+    ticks = jobs.half_hour_ticks(kept)
+    want_df = jobs._contexts_with_recs(ticks, spark, root, 42, ts="tick", readings=kept).select(*jobs.TICK_COLUMNS)
+    want = compare.spark_rows(want_df)
+    assert Counter(got) == Counter(want), compare.diff(got, want)
