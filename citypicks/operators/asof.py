@@ -24,13 +24,16 @@ LEFT_ROWS_PER_SLICE = 1_000_000
 
 def asof_latest(left: DataFrame, right: DataFrame, left_time: str, right_time: str, right_order: str,
                 carry: Sequence[str], into: str = "match", salt: Sequence[str] | None = None,
-                bucket_micros: int = BUCKET_MICROS, rows_per_slice: int = LEFT_ROWS_PER_SLICE) -> DataFrame:
+                bucket_micros: int = BUCKET_MICROS, rows_per_slice: int = LEFT_ROWS_PER_SLICE,
+                keep_slices: bool = False) -> DataFrame:
     """Every left row plus a struct column ``into`` holding ``carry`` columns of
     the right row with the greatest (right_time, right_order) whose
     right_time <= left_time; null when there is none.
 
     ``salt`` names left columns hashed to spread a crowded bucket over slices
-    (default: the left time).
+    (default: the left time).  With ``keep_slices`` the output keeps the slice
+    columns ``_b`` and ``_s``; it is hash-partitioned by them, so later windows
+    partitioned by them plus a key of equal left rows need no new shuffle.
     """
     left_cols = left.columns
     salt_cols = list(salt) if salt else [left_time]
@@ -69,4 +72,16 @@ def asof_latest(left: DataFrame, right: DataFrame, left_time: str, right_time: s
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = F.coalesce(F.last("_p", ignorenulls=True).over(running), F.col("_carry"))
     out = (lsl.unionByName(rsl).withColumn("_found", found).where(F.col("_k") == 1))
-    return out.select("_l.*", F.col("_found").dropFields("_t", "_o").alias(into))
+    slices = [F.col("_b"), F.col("_s")] if keep_slices else []
+    return out.select("_l.*", F.col("_found").dropFields("_t", "_o").alias(into), *slices)
+
+
+SLICE_COLUMNS = ["_b", "_s"]
+
+
+def first_per_key_in_slices(df: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` among rows that came out of ``asof_latest`` with
+    ``keep_slices``.  Copies of a left row share its time and salt, hence its
+    slice, so this runs inside the existing partitioning.  For exact copies only."""
+    w = Window.partitionBy(*SLICE_COLUMNS, key).orderBy(key)
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")

@@ -96,11 +96,17 @@ def lookup_with_fallback(resolved: DataFrame, recs: DataFrame, keys: list[str] |
     return looked.join(r, [*keys, "_look"]).withColumnRenamed("_look", "rec_archetype")
 
 
-def pick_shown(rows: DataFrame, seed: int = preset.DEFAULT_SEED, n: int = preset.SHOWN_PER_REQUEST) -> DataFrame:
+def pick_shown(rows: DataFrame, seed: int = preset.DEFAULT_SEED, n: int = preset.SHOWN_PER_REQUEST,
+               placement: list[str] | None = None) -> DataFrame:
     """Shuffle each request's rows by md5 of seed|request_id|rank_urutan and keep
-    ``n``: position 1 is the 'hero', the rest 'alternative'."""
+    ``n``: position 1 is the 'hero', the rest 'alternative'.
+
+    ``placement`` names columns that are constant per request and by which the
+    rows are already partitioned; adding them to the window keeps Spark from
+    shuffling the rows again by request_id.
+    """
     order = C.serve_order_key(seed, "request_id", "rank_urutan")
-    w = Window.partitionBy("request_id").orderBy(order, "rank_urutan")
+    w = Window.partitionBy(*(placement or []), "request_id").orderBy(order, "rank_urutan")
     return (rows.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
             .withColumn("role", F.when(F.col("position") == 1, F.lit("hero")).otherwise(F.lit("alternative"))))
 
@@ -113,7 +119,7 @@ def serve(requests: DataFrame, recs: DataFrame, seed: int = preset.DEFAULT_SEED,
           archetypes=preset.ARCHETYPES, n: int = preset.SHOWN_PER_REQUEST,
           fallback_name: str = preset.SERVING_FALLBACK_SEGMENT, default: str = preset.DEFAULT_SELECTION,
           extra: list[str] | None = None, universe: DataFrame | None = None,
-          rain: str | None = None) -> DataFrame:
+          rain: str | None = None, placement: list[str] | None = None) -> DataFrame:
     """A main pick and up to ``n - 1`` alternatives per request, with map links.
 
     ``requests`` holds request_id, archetype (and ``keys``); they should be
@@ -126,7 +132,7 @@ def serve(requests: DataFrame, recs: DataFrame, seed: int = preset.DEFAULT_SEED,
     options = segment_options(recs, keys, archetypes, fallback_name, universe)
     resolved = resolve_selection(requests, options, keys, default)
     rows = lookup_with_fallback(resolved, recs, keys, fallback_name)
-    shown = pick_shown(rows, seed, n)
+    shown = pick_shown(rows, seed, n, placement)
     if rain is not None:
         shown = advise(shown, F.col(rain))
     return shown.select(

@@ -27,21 +27,24 @@ def weather_snapshot(readings: DataFrame, instant, default=preset.INGEST_WEATHER
 
 
 def weather_at(ctx: DataFrame, readings: DataFrame, ts: str = "ts", salt: list[str] | None = None,
-               default=preset.INGEST_WEATHER_DEFAULT) -> DataFrame:
+               default=preset.INGEST_WEATHER_DEFAULT, keep_slices: bool = False) -> DataFrame:
     """Attach the reading in force at each context's ``ts`` (as-of join).
 
     Adds reading_id (null when none), main, temp, description and is_default
     (the triple is the default reading).  Readings are parsed once each, before
-    the join; repeated copies of a reading are harmless there.
+    the join; repeated copies of a reading are harmless there.  ``keep_slices``
+    keeps the as-of slice columns (see ``asof_latest``).
     """
     f = payload_fields(F.col("http_status"), F.col("payload"))
     parsed = readings.select("reading_id", "fetched_at", f["usable"].alias("usable"), f["main"].alias("main"),
                              f["temp"].alias("temp"), f["description"].alias("description"))
     joined = asof_latest(ctx, parsed, ts, "fetched_at", "reading_id",
-                         ["reading_id", "usable", "main", "temp", "description"], into="_w", salt=salt)
+                         ["reading_id", "usable", "main", "temp", "description"], into="_w", salt=salt,
+                         keep_slices=keep_slices)
     triple = weather_triple(F.col("_w.usable"), F.col("_w.main"), F.col("_w.temp"), F.col("_w.description"), default)
     d_main, d_temp, d_desc = default
-    out = joined.select(*ctx.columns, F.col("_w.reading_id").alias("reading_id"), *triple)
+    slices = ["_b", "_s"] if keep_slices else []
+    out = joined.select(*ctx.columns, *slices, F.col("_w.reading_id").alias("reading_id"), *triple)
     is_default = (F.col("main").eqNullSafe(F.lit(d_main)) & F.col("temp").eqNullSafe(F.lit(float(d_temp)))
                   & F.col("description").eqNullSafe(F.lit(d_desc)))
     return out.withColumn("is_default", is_default)

@@ -21,6 +21,7 @@ from citypicks import preset, schemas
 from citypicks.functions import columns as C
 from citypicks.operators import cleaning, context, ranking, serving
 from citypicks.operators import weather as W
+from citypicks.operators.asof import SLICE_COLUMNS, first_per_key_in_slices
 from citypicks.operators.sizing import materialize
 from citypicks.plans import inputs
 from citypicks.sources import holidays as H
@@ -173,8 +174,12 @@ def weather_snapshot(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, ou
 
 
 def weather_asof_requests(spark: SparkSession, root: str) -> DataFrame:
-    reqs = _dedup_requests(spark, root).select("request_id", "requested_at")
-    return W.weather_at(reqs, inputs.weather_readings(spark, root), ts="requested_at", salt=["request_id"]).select(
+    """The reading in force at each request; retried copies are dropped inside
+    the as-of partitioning, so requests are shuffled once."""
+    reqs = inputs.dashboard_requests(spark, root).select("request_id", "requested_at")
+    joined = W.weather_at(reqs, inputs.weather_readings(spark, root), ts="requested_at", salt=["request_id"],
+                          keep_slices=True)
+    return first_per_key_in_slices(joined, "request_id").select(
         "request_id", "requested_at", "reading_id", "main", "temp", "description", "is_default")
 
 
@@ -269,7 +274,8 @@ def recommend_per_rule(spark: SparkSession, root: str, seed: int = preset.DEFAUL
 
 def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: DataFrame, readings: DataFrame,
                                  features: DataFrame, gold: DataFrame, seed: int = preset.DEFAULT_SEED,
-                                 ts: str = "ts", salt: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                                 ts: str = "ts", salt: list[str] | None = None,
+                                 keep_slices: bool = False) -> tuple[DataFrame, DataFrame]:
     """For many contexts (rows with instant ``ts``): (contexts with set_key and
     weather, recommendations per set_key).
 
@@ -277,7 +283,7 @@ def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: Dat
     result (at most sets x 80 rows) is broadcast to the contexts.
     """
     timed = context.time_context(ctx, rules, holidays, ts=ts)
-    weathered = W.weather_at(timed, readings, ts=ts, salt=salt)
+    weathered = W.weather_at(timed, readings, ts=ts, salt=salt, keep_slices=keep_slices)
     sets = context.rule_grid(rules).select("set_key", "categories").unionByName(
         rules.sparkSession.range(1).select(F.lit("").alias("set_key"), ranking.empty_categories().alias("categories")))
     # At most 169 category sets (168 grid cells and the empty set) x 80 rows.
@@ -362,21 +368,27 @@ def serve_dashboard(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, see
 
 def serve_requests_in_context(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED,
                               requests: DataFrame | None = None) -> DataFrame:
-    """Serve every request as of its own moment: its local time, rule and weather."""
-    reqs = requests if requests is not None else _dedup_requests(spark, root)
+    """Serve every request as of its own moment: its local time, rule and weather.
+
+    Requests are shuffled once, by the as-of join's time slices: retried
+    copies share a slice, so dropping them and picking the shown rows both run
+    inside that partitioning.
+    """
+    reqs = requests if requests is not None else inputs.dashboard_requests(spark, root)
     ctx = reqs.select("request_id", "requested_at", "archetype")
     features, gold = gold_inputs(spark, root)
     rules = silver_rules(spark, root)
     weathered, per_set = recommendations_for_contexts(
         ctx, rules, silver_holidays(spark, root), inputs.weather_readings(spark, root), features, gold, seed,
-        ts="requested_at", salt=["request_id"])
-    keyed = weathered.select("request_id", "requested_at", "archetype", "set_key",
+        ts="requested_at", salt=["request_id"], keep_slices=True)
+    weathered = first_per_key_in_slices(weathered, "request_id")
+    keyed = weathered.select("request_id", "requested_at", "archetype", "set_key", *SLICE_COLUMNS,
                              F.col("main").alias("weather_main"), C.is_rain("main").alias("_rain"))
     # Every context's set comes from the week grid (or is empty), so the grid bounds the keys.
     universe = context.rule_grid(rules).select("set_key").unionByName(
         spark.range(1).select(F.lit("").alias("set_key"))).distinct()
     served = serving.serve(keyed, per_set, seed, keys=["set_key"], extra=["requested_at", "weather_main"],
-                           universe=F.broadcast(universe), rain="_rain")
+                           universe=F.broadcast(universe), rain="_rain", placement=SLICE_COLUMNS)
     return served.select("request_id", "requested_at", "selected_archetype", "position", "role", "is_fallback",
                          "nama_tempat", "kategori", "lat", "lon", "rank_urutan",
                          "pesan_strategi", "warna_border", "maps_url", "label", "weather_main")
