@@ -10,6 +10,11 @@ from citypicks.functions import columns as C
 from citypicks.sources import survey as S
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename columns as survey headers are normalized: lower-cased, stripped, spaces to '_'."""
+    return df.toDF(*[c.lower().strip().replace(" ", "_") for c in df.columns])
+
+
 def _prefixes(archetypes) -> list[str]:
     seen: list[str] = []
     for _, prefix, _ in archetypes:

@@ -141,6 +141,11 @@ def serve(requests: DataFrame, recs: DataFrame, seed: int = preset.DEFAULT_SEED,
         C.maps_url("lat", "lon").alias("maps_url"), C.place_label("nama_tempat", "kategori").alias("label"))
 
 
+def filter_segment(recs: DataFrame, segment: str) -> DataFrame:
+    """One archetype's rows; the predicate reaches the Parquet scan when ``recs`` is read from files."""
+    return recs.where(F.col("archetype") == F.lit(segment))
+
+
 def recommendation_links(recs: DataFrame) -> DataFrame:
     """Recommendations with map link and display label: archetype, rank_urutan, maps_url, label."""
     return recs.select("archetype", "rank_urutan", C.maps_url("lat", "lon").alias("maps_url"),

@@ -123,3 +123,9 @@ def publish_if_nonempty(df: DataFrame, guard: DataFrame, path: str) -> bool:
         return False
     write_dataset(df, path)
     return True
+
+
+def register_tables(spark: SparkSession, **tables: DataFrame) -> None:
+    """Expose DataFrames to ``spark.sql`` under the given names (session-scoped views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -302,3 +302,22 @@ def test_only_a_missing_path_reads_as_empty(spark, scratch):
         f.write("this is not parquet")
     with pytest.raises(Exception):
         read_parquet_or_empty(spark, bad, schemas.TIME_RULES).count()
+
+
+def test_normalize_columns(spark):
+    df = spark.createDataFrame([(1, 2)], "`  Intel Fisik Cowo ` int, `Timestamp` int")
+    assert cleaning.normalize_columns(df).columns == ["intel_fisik_cowo", "timestamp"]
+
+
+def test_register_tables_and_filter_segment(spark, scratch):
+    from citypicks.sources import lake
+    recs = _recs(spark, [("Sporty", 1), ("Religius", 1), ("Sporty", 2)])
+    path = f"{scratch}/gold/recommendations"
+    lake.write_dataset(recs, path)
+    stored = lake.read_dataset(spark, path)
+    lake.register_tables(spark, recommendations=stored)
+    assert spark.sql("SELECT count(*) FROM recommendations WHERE archetype = 'Sporty'").first()[0] == 2
+    one = serving.filter_segment(stored, "Sporty")
+    assert one.count() == 2
+    assert "PushedFilters: [IsNotNull(archetype), EqualTo(archetype,Sporty)]" in \
+        one._jdf.queryExecution().executedPlan().toString()
