@@ -24,6 +24,15 @@ def load(name: str, instant: str = DEFAULT_INSTANT, seed: int = preset.DEFAULT_S
     return Template(Template(text).safe_substitute(common=common)).safe_substitute(params)
 
 
+def common_definitions(instant: str = DEFAULT_INSTANT, seed: int = preset.DEFAULT_SEED) -> str:
+    """The shared CTE definitions (without WITH), parameters filled in, for statements kept elsewhere."""
+    folder = resources.files("citypicks.plans").joinpath("sql")
+    common = folder.joinpath("_common.sql").read_text(encoding="utf-8")
+    common = "\n".join(line for line in common.splitlines() if not line.startswith("--"))
+    ts = instant.replace("T", " ").replace("Z", "")
+    return Template(common).safe_substitute({"instant": f"TIMESTAMPTZ '{ts}+00'", "seed": str(seed)})
+
+
 def names() -> list[str]:
     folder = resources.files("citypicks.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))

@@ -16,6 +16,8 @@ def normalize(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, normalize(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
@@ -24,8 +26,6 @@ def normalize(v):
         return tuple(sorted((k, normalize(x)) for k, x in v.items()))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "asDict"):
-        return tuple(normalize(x) for x in v)
     return v
 
 
