@@ -291,13 +291,30 @@ def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: Dat
     return weathered, per_set
 
 
-def _contexts_with_recs(ctx: DataFrame, spark: SparkSession, root: str, seed: int, ts: str,
-                        salt: list[str] | None = None, readings: DataFrame | None = None) -> DataFrame:
+def static_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(features, gold, rules, holidays), each computed once and stored.
+
+    Long-running jobs (streams) take these once at start instead of cleaning
+    the survey, places, rules and calendar again in every micro-batch.
+    """
+    features, gold = gold_inputs(spark, root)
+    return features, gold, materialize(silver_rules(spark, root)), materialize(silver_holidays(spark, root))
+
+
+def _static(spark: SparkSession, root: str, static=None):
+    if static is not None:
+        return static
     features, gold = gold_inputs(spark, root)
+    return features, gold, silver_rules(spark, root), silver_holidays(spark, root)
+
+
+def _contexts_with_recs(ctx: DataFrame, spark: SparkSession, root: str, seed: int, ts: str,
+                        salt: list[str] | None = None, readings: DataFrame | None = None,
+                        static=None) -> DataFrame:
+    features, gold, rules, holidays = _static(spark, root, static)
     readings = readings if readings is not None else inputs.weather_readings(spark, root)
     weathered, per_set = recommendations_for_contexts(
-        ctx, silver_rules(spark, root), silver_holidays(spark, root), readings,
-        features, gold, seed, ts=ts, salt=salt)
+        ctx, rules, holidays, readings, features, gold, seed, ts=ts, salt=salt)
     joined = weathered.withColumn("_rain", C.is_rain("main")).join(F.broadcast(per_set), "set_key")
     return ranking.advise(joined, F.col("_rain"))
 
@@ -367,7 +384,7 @@ def serve_dashboard(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, see
 
 
 def serve_requests_in_context(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED,
-                              requests: DataFrame | None = None) -> DataFrame:
+                              requests: DataFrame | None = None, static=None) -> DataFrame:
     """Serve every request as of its own moment: its local time, rule and weather.
 
     Requests are shuffled once, by the as-of join's time slices: retried
@@ -376,10 +393,9 @@ def serve_requests_in_context(spark: SparkSession, root: str, seed: int = preset
     """
     reqs = requests if requests is not None else inputs.dashboard_requests(spark, root)
     ctx = reqs.select("request_id", "requested_at", "archetype")
-    features, gold = gold_inputs(spark, root)
-    rules = silver_rules(spark, root)
+    features, gold, rules, holidays = _static(spark, root, static)
     weathered, per_set = recommendations_for_contexts(
-        ctx, rules, silver_holidays(spark, root), inputs.weather_readings(spark, root), features, gold, seed,
+        ctx, rules, holidays, inputs.weather_readings(spark, root), features, gold, seed,
         ts="requested_at", salt=["request_id"], keep_slices=True)
     weathered = first_per_key_in_slices(weathered, "request_id")
     keyed = weathered.select("request_id", "requested_at", "archetype", "set_key", *SLICE_COLUMNS,

@@ -34,7 +34,8 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
             available_now: bool = True, processing_time: str = "30 minutes") -> None:
     """Keep per-tick recommendations current as weather readings stream in.
 
-    Survey, places, rules and holidays come from ``root``.  Each batch stores
+    Survey, places, rules and holidays come from ``root`` and are cleaned once
+    when the stream starts.  Each batch stores
     its new readings, then recomputes every tick from the start of the day of
     the batch's earliest reading (or of the previous batches' latest reading,
     if earlier) up to the latest reading seen, replacing those days' tick
@@ -43,6 +44,7 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
     """
     stream = read_stream(spark, source, schemas.WEATHER_READINGS, max_files_per_trigger)
     raw_sink, ticks_sink = _raw_sink(sink), _ticks_sink(sink)
+    static = jobs.static_inputs(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_weather_rows(spark, batch, raw_sink, batch_id)
@@ -62,7 +64,7 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
         since = batch_min if before is None else min(batch_min, before)
         start = max(since - since % _DAY_MICROS, first_seen)
         ticks = jobs.half_hour_ticks(everything, start, last_seen)
-        recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=everything)
+        recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=everything, static=static)
         out = recs.select(*[f.name for f in TICK_SCHEMA.fields]).withColumn(TICK_DATE, C.local_date("tick", 0))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(TICK_DATE).parquet(ticks_sink))
@@ -99,6 +101,7 @@ def serve_requests(spark: SparkSession, root: str, source: str, sink: str, check
     served by earlier batches.
     """
     stream = read_stream(spark, source, schemas.DASHBOARD_REQUESTS, max_files_per_trigger)
+    static = jobs.static_inputs(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.dropDuplicates(["request_id"])
@@ -107,7 +110,7 @@ def serve_requests(spark: SparkSession, root: str, source: str, sink: str, check
             dates = [r[0] for r in reqs.select(C.local_date("requested_at", 0)).distinct().collect()]
             seen = earlier.where(F.col(REQUEST_DATE).isin(dates)).select("request_id").distinct()
             reqs = reqs.join(seen, "request_id", "left_anti")
-        served = jobs.serve_requests_in_context(spark, root, seed, requests=reqs)
+        served = jobs.serve_requests_in_context(spark, root, seed, requests=reqs, static=static)
         write_batch(served.withColumn(REQUEST_DATE, C.local_date("requested_at", 0)), sink, batch_id, [REQUEST_DATE])
 
     run(stream, handle, checkpoint, available_now, processing_time)
