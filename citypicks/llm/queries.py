@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypicks.llm import chat, curves, mixing, multi_index, ngram_join, packing, pii, templates, toxicity
+from citypicks.llm import chat, curves, mixing, multi_index, ngram_join, packing, pii, repeats, templates, toxicity
 from citypicks.sources.lake import input_path
 
 
@@ -75,3 +75,10 @@ def mixed_order(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles overlap by at least 90 percent."""
     return ngram_join.ngram_components(_read(spark, folder, "documents", "doc_id", "text"), words=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats an earlier passage of 100 bytes or more, and a hash of the rest."""
+    found = repeats.remove_repeats(_read(spark, folder, "documents", "doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
