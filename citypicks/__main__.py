@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime, timezone
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -44,10 +45,13 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("input")
     one.add_argument("output")
     for p in (ref, one):
-        p.add_argument("--instant", default=jobs.DEFAULT_INSTANT)
+        p.add_argument("--instant", help="UTC moment to compute for (refresh: now; job: a fixed one)")
         p.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
 
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    args.instant = args.instant or (now if args.command == "refresh" else jobs.DEFAULT_INSTANT)
+
     spark = _session()
     if args.command == "refresh":
         report = cycle.run_cycle(spark, args.input, args.lake, args.instant, args.seed)

@@ -22,8 +22,10 @@ _OUTER_WS = r"(?U)\A\s+|\s+\z"
 
 # One CSV field preceded by its separator: a quoted field (doubled quotes inside,
 # possibly unterminated, possibly followed by literal text) or an unquoted run.
-_CSV_FIELD = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
-_QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+# The possessive groups match in a loop: plain ones recurse once a character and
+# overflow the stack on long answers.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
+_QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
 def _col(c: Column | str) -> Column:

@@ -184,6 +184,11 @@ def weather_asof_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_summary(spark: SparkSession, root: str, instant=DEFAULT_INSTANT) -> DataFrame:
+    """The dashboard's weather header; without a table of readings it shows the serving default."""
+    if not lake.path_exists(spark, lake.input_path(root, "weather_readings")):
+        main, temp, description = preset.SERVING_WEATHER_DEFAULT
+        return W.weather_summary(spark.range(1).select(
+            F.lit(main).alias("main"), F.lit(float(temp)).alias("temp"), F.lit(description).alias("description")))
     return W.weather_summary(weather_snapshot_at(spark, root, instant))
 
 
@@ -328,7 +333,7 @@ def half_hour_ticks(readings: DataFrame, start=None, end=None) -> DataFrame:
     am, bm = F.unix_micros(a), F.unix_micros(b)
     first = am + F.pmod(-am, F.lit(step))
     n = F.floor((bm - first) / F.lit(step))
-    return (bounds.select(F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long"))).alias("_i"), first.alias("_f"))
+    return (bounds.where(n >= 0).select(F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long"))).alias("_i"), first.alias("_f"))
             .select(F.timestamp_micros(F.col("_f") + F.col("_i") * F.lit(step)).alias("tick")))
 
 

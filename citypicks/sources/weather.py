@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from citypicks import preset
 
 
+# Stands behind the payload when it is parsed, so that text after its JSON value shows.
+_AFTER = "end of the landed response"
+
+
 def _present(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant").isNotNull()
 
@@ -20,7 +24,9 @@ def payload_fields(status: Column, payload: Column) -> dict[str, Column]:
     ``temp`` key (a JSON null temperature is allowed).  Later weather elements
     are ignored.
     """
-    v = F.try_parse_json(payload)
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_AFTER}"]')))
+    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == _AFTER, F.lit(False))
+    v = F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
     usable = (F.coalesce(status == 200, F.lit(False)) & v.isNotNull()
               & _present(v, "$.weather[0].main") & _present(v, "$.weather[0].description")
               & _present(v, "$.main.temp"))

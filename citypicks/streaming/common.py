@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citypicks.sources.lake import path_exists
 
@@ -26,11 +27,24 @@ def write_batch(df: DataFrame, sink: str, batch_id: int, partitions: list[str] |
      .partitionBy(*(partitions or []), BATCH).parquet(sink))
 
 
-def earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """Rows that earlier batches wrote to ``sink``; None when nothing was written yet."""
-    if not path_exists(spark, sink) or not path_exists(spark, f"{sink}/_SUCCESS"):
-        return None
-    return spark.read.parquet(sink).where(F.col(BATCH) < batch_id)
+def stored_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The sink's rows with its partition columns, which ``schema`` names too; empty when nothing was written yet."""
+    schema = T.StructType.fromDDL(f"{schema}, {BATCH} bigint")
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
+def not_stored_yet(rows: DataFrame, sink: str, batch_id: int, key: str, day: str) -> DataFrame:
+    """The rows whose ``key`` (a long) no earlier batch wrote to ``sink``.
+
+    Copies share their ``day``, a partition column of the sink, so only partitions
+    between the first and last day of ``rows`` are read.
+    """
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    earlier = stored_rows(rows.sparkSession, sink, f"{key} bigint, {day} date").where(
+        (F.col(BATCH) < batch_id) & F.col(day).between(F.lit(first), F.lit(last)))
+    return rows.join(earlier.select(key), key, "left_anti")
 
 
 def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -49,4 +63,4 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
     """The sink's rows without partition bookkeeping, or an empty table."""
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(sink).select(*[f.name for f in schema.fields])

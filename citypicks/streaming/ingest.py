@@ -10,7 +10,7 @@ from citypicks import schemas
 from citypicks.functions import columns as C
 from citypicks.operators import cleaning
 from citypicks.sources.weather import parse_weather_payloads
-from citypicks.streaming.common import BATCH, earlier_batches, read_sink, read_stream, run, write_batch
+from citypicks.streaming.common import BATCH, not_stored_yet, read_sink, read_stream, run, write_batch
 
 SILVER_WEATHER = T.StructType([
     T.StructField("reading_id", T.LongType()),
@@ -34,12 +34,7 @@ def new_weather_rows(spark: SparkSession, batch: DataFrame, sink: str, batch_id:
     history.
     """
     parsed = parse_weather_payloads(batch, keep=("landed_at",)).withColumn(FETCH_DATE, C.local_date("fetched_at", 0))
-    earlier = earlier_batches(spark, sink, batch_id)
-    if earlier is None:
-        return parsed
-    dates = [r[0] for r in parsed.select(FETCH_DATE).distinct().collect()]
-    seen = earlier.where(F.col(FETCH_DATE).isin(dates)).select("reading_id")
-    return parsed.join(seen, "reading_id", "left_anti")
+    return not_stored_yet(parsed, sink, batch_id, "reading_id", FETCH_DATE)
 
 
 def ingest_weather(spark: SparkSession, source: str, sink: str, checkpoint: str,

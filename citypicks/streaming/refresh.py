@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 from citypicks import preset, schemas
 from citypicks.functions import columns as C
 from citypicks.plans import inputs, jobs
-from citypicks.sources.lake import path_exists
-from citypicks.streaming.common import BATCH, earlier_batches, read_stream, run, write_batch
+from citypicks.streaming.common import BATCH, not_stored_yet, read_sink, read_stream, run, stored_rows, write_batch
 from citypicks.streaming.ingest import FETCH_DATE, new_weather_rows
 
 TICK_DATE = "tick_date"
@@ -51,15 +50,16 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
         # Store raw payloads so every tick can be recomputed from all readings so far.
         raw = batch.dropDuplicates(["reading_id"]).join(fresh.select("reading_id"), "reading_id", "left_semi")
         write_batch(raw.withColumn(FETCH_DATE, C.local_date("fetched_at", 0)), raw_sink, batch_id, [FETCH_DATE])
-        everything = spark.read.parquet(raw_sink).where(F.col(BATCH) <= batch_id).select(
-            *[f.name for f in schemas.WEATHER_READINGS.fields])
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.WEATHER_READINGS.fields)
+        stored = stored_rows(spark, raw_sink, f"{fields}, {FETCH_DATE} date")
+        everything = stored.where(F.col(BATCH) <= batch_id).drop(FETCH_DATE, BATCH)
         batch_min = batch.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
         first_seen, last_seen = everything.agg(F.min(F.unix_micros("fetched_at")),
                                                F.max(F.unix_micros("fetched_at"))).first()
         if batch_min is None or last_seen is None:
             return
         # Ticks after the previous batches' last reading were not written yet either.
-        before = spark.read.parquet(raw_sink).where(F.col(BATCH) < batch_id).agg(
+        before = stored.where(F.col(BATCH) < batch_id).agg(
             F.max(F.unix_micros("fetched_at"))).first()[0]
         since = batch_min if before is None else min(batch_min, before)
         start = max(since - since % _DAY_MICROS, first_seen)
@@ -73,10 +73,7 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
 
 
 def read_ticks(spark: SparkSession, sink: str) -> DataFrame:
-    path = _ticks_sink(sink)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], TICK_SCHEMA)
-    return spark.read.parquet(path).select(*[f.name for f in TICK_SCHEMA.fields])
+    return read_sink(spark, _ticks_sink(sink), TICK_SCHEMA)
 
 
 SERVED_SCHEMA = T.StructType([
@@ -104,12 +101,8 @@ def serve_requests(spark: SparkSession, root: str, source: str, sink: str, check
     static = jobs.static_inputs(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.dropDuplicates(["request_id"])
-        earlier = earlier_batches(spark, sink, batch_id)
-        if earlier is not None:
-            dates = [r[0] for r in reqs.select(C.local_date("requested_at", 0)).distinct().collect()]
-            seen = earlier.where(F.col(REQUEST_DATE).isin(dates)).select("request_id").distinct()
-            reqs = reqs.join(seen, "request_id", "left_anti")
+        reqs = batch.dropDuplicates(["request_id"]).withColumn(REQUEST_DATE, C.local_date("requested_at", 0))
+        reqs = not_stored_yet(reqs, sink, batch_id, "request_id", REQUEST_DATE).select(batch.columns)
         served = jobs.serve_requests_in_context(spark, root, seed, requests=reqs, static=static)
         write_batch(served.withColumn(REQUEST_DATE, C.local_date("requested_at", 0)), sink, batch_id, [REQUEST_DATE])
 
@@ -117,6 +110,4 @@ def serve_requests(spark: SparkSession, root: str, source: str, sink: str, check
 
 
 def read_served(spark: SparkSession, sink: str) -> DataFrame:
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], SERVED_SCHEMA)
-    return spark.read.parquet(sink).select(*[f.name for f in SERVED_SCHEMA.fields])
+    return read_sink(spark, sink, SERVED_SCHEMA)

@@ -109,31 +109,26 @@ def _instant_categories(spark, rules, holidays, instant):
     return ctx.select("day_category", "local_hour", "categories").first()
 
 
-@pytest.mark.parametrize("instant, with_holidays, day, hour, n", [
-    ("2024-01-01T22:59:59Z", True, "Selasa", 6, 9),
-    ("2024-01-01T23:00:00Z", True, "Selasa", 7, 15),
-    ("2023-12-31T16:00:00Z", True, "Minggu", 0, 9),
-    ("2024-01-01T04:00:00Z", True, "Minggu", 12, 8),
-    ("2024-01-01T04:00:00Z", False, "Senin", 12, 15),
-    ("2024-01-05T03:00:00Z", True, "Jumat", 11, 4),
+@pytest.mark.parametrize("instant, with_holidays, day, hour, categories", [
+    ("2024-01-01T21:59:59Z", True, "Selasa", 5, {"hotel"}),
+    ("2024-01-01T22:00:00Z", True, "Selasa", 6, {"library", "museum", "arts_centre", "gallery"}),
+    ("2024-01-01T04:00:00Z", True, "Minggu", 12, {"hotel", "book_store"}),
+    ("2024-01-01T04:00:00Z", False, "Senin", 12, {"library"}),
+    ("2024-01-02T15:59:00Z", True, "Selasa", 23, {"library", "museum", "arts_centre", "gallery"}),
 ])
-def test_allowed_categories_with_the_preset_rules(spark, instant, with_holidays, day, hour, n):
-    # The weekly rules of the default deployment and a 2024 holiday calendar.
-    text = [
-        ("Senin", "0", "7", "Jam Istirahat", "Tutup", "Sepi", "Rumah, Kost, Hotel, Cafe, Restoran, Tempat Ibadah"),
-        ("Senin", "7", "17", "Jam Kuliah Sibuk", "Sangat Aktif", "Sepi", "Kampus, Perpustakaan, Toko Buku, Museum, Cafe, Tempat Ibadah"),
-        ("Selasa", "0", "7", "Jam Istirahat", "Tutup", "Sepi", "Rumah, Kost, Hotel, Cafe, Restoran, Tempat Ibadah"),
-        ("Selasa", "7", "17", "Jam Kuliah Sibuk", "Sangat Aktif", "Sepi", "Kampus, Perpustakaan, Toko Buku, Museum, Cafe, Tempat Ibadah"),
-        ("Jumat", "11", "14", "Ibadah Jumat", "Istirahat", "Spesifik", "Tempat Ibadah, Rumah, Kost, Hotel, Tempat Ibadah"),
-        ("Minggu", "0", "6", "Jam Istirahat", "Tutup", "Sepi", "Rumah, Kost, Hotel, Cafe, Restoran, Tempat Ibadah"),
-        ("Minggu", "10", "24", "Family & Chill", "Tutup", "Ramai", "Mall, Hotel, Tempat Ibadah, Tempat Ibadah"),
-    ]
-    rules = _rules(spark, text)
-    cal = [(1, "2024-01-01", "Tahun Baru Masehi", "National")] if with_holidays else []
+def test_allowed_categories_by_rule_and_holiday(spark, instant, with_holidays, day, hour, categories):
+    # Rules made up for the test: local time is eight hours ahead, and a holiday counts as a Sunday.
+    rules = _rules(spark, [
+        ("Senin", "9", "15", "reading", "a", "b", "Perpustakaan"),
+        ("Selasa", "0", "6", "sleep", "a", "b", "Hotel"),
+        ("Selasa", "6", "24", "culture", "a", "b", "Museum, Perpustakaan, Museum"),
+        ("Minggu", "11", "13", "lunch", "a", "b", "Toko Buku, Hotel"),
+    ])
     from citypicks import schemas
+    cal = [(1, "2024-01-01", "A day off", "National")] if with_holidays else []
     holidays = H.clean_holidays(spark.createDataFrame(cal, schemas.HOLIDAY_CALENDAR))
     row = _instant_categories(spark, rules, holidays, instant)
-    assert (row["day_category"], row["local_hour"], len(row["categories"])) == (day, hour, n)
+    assert (row["day_category"], row["local_hour"], set(row["categories"])) == (day, hour, categories)
 
 
 def test_two_holidays_on_a_date_and_overlapping_rules_give_one_row(spark):
@@ -321,3 +316,24 @@ def test_register_tables_and_filter_segment(spark, scratch):
     assert one.count() == 2
     assert "PushedFilters: [IsNotNull(archetype), EqualTo(archetype,Sporty)]" in \
         one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_period_without_a_half_hour_has_no_tick(spark):
+    from citypicks.plans import jobs
+    times = spark.sql("SELECT explode(array(timestamp'2026-01-01 10:10:00', timestamp'2026-01-01 10:20:00')) AS fetched_at")
+    assert jobs.half_hour_ticks(times).collect() == []
+
+
+def test_text_after_the_json_makes_a_response_unusable(spark):
+    from citypicks.sources.weather import payload_fields
+    # A made-up response, whole and with text behind it.
+    body = '{"weather": [{"main": "Rain", "description": "hujan"}], "main": {"temp": 27.5}}'
+    df = spark.createDataFrame([(0, body), (1, body + " x"), (2, body + "}"), (3, body + body), (4, body[:-1]), (5, f" {body}\n"), (6, None)], "i int, p string")
+    fields = payload_fields(F.lit(200), F.col("p"))
+    assert [r.i for r in df.where(fields["usable"]).select("i").orderBy("i").collect()] == [0, 5]
+
+
+def test_weather_header_without_readings(spark, scratch):
+    from citypicks.plans import jobs
+    row = jobs.weather_summary(spark, scratch).first()
+    assert (row["main"], row["title"], row["area_mode"]) == ("Unknown", "Offline", "OUTDOOR MODE")

@@ -137,3 +137,9 @@ def test_strip_ws_keeps_zero_width_space(spark):
     assert _one(spark, C.strip_ws("v"), " ​Sporty ") == "​Sporty"
 
 
+
+
+def test_csv_field_of_any_length(spark):
+    answer = 'a "quoted" word, ' * 6000
+    line = 'x,"' + answer.replace('"', '""') + '",y'
+    assert _one(spark, C.csv_fields("v"), line) == ["x", answer, "y"]

@@ -17,9 +17,10 @@ def _split(df, out, parts, order):
 
 def test_weather_stream_drops_copies_across_batches_and_restarts(spark, data_dir, scratch):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/weather_readings.parquet")
-    # Land every reading twice, in different source files, so copies meet across batches.
-    twice = raw.unionByName(raw.withColumn("landed_at", F.col("landed_at")))
-    src = _split(twice.orderBy(F.rand(5)), f"{scratch}/src", 5, "reading_id")
+    # Land every reading again in a later source file, so copies meet across batches.
+    src = f"{scratch}/src"
+    for _ in range(2):
+        raw.coalesce(1).write.mode("append").parquet(src)
     for _ in range(2):
         ingest.ingest_weather(spark, src, f"{scratch}/sink", f"{scratch}/cp", max_files_per_trigger=1)
     got = compare.spark_rows(ingest.read_silver_weather(spark, f"{scratch}/sink"))
@@ -51,7 +52,9 @@ def test_refresh_stream_equals_replay(spark, data_dir, scratch):
 def test_serve_stream_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     requests = spark.read.parquet(f"{root}/dashboard_requests.parquet")
-    src = _split(requests, f"{scratch}/src", 3, "received_at")
+    src = f"{scratch}/src"
+    for part in (requests.where("request_id < 0"), requests, requests):  # nothing at first, then everything twice
+        part.coalesce(1).write.mode("append").parquet(src)
     for _ in range(2):
         refresh.serve_requests(spark, root, src, f"{scratch}/sink", f"{scratch}/cp", max_files_per_trigger=1)
     got = compare.spark_rows(refresh.read_served(spark, f"{scratch}/sink"))
