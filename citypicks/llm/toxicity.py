@@ -22,10 +22,13 @@ from citypicks.operators.sizing import materialize
 
 # Labelled rows to learn from, and terms to compare by: both bound what tasks hold in memory.
 MAX_EXAMPLES, MAX_TERMS = 20_000, 4096
-# A term counts if this many examples have it and its chi-squared is beyond chance among millions of terms.
-MIN_EXAMPLES, MIN_CHI2 = 4, 24.0
+# A term counts if this many examples have it, mostly toxic ones for their number, and its chi-squared is beyond chance among millions of terms.
+MIN_EXAMPLES, MIN_CHI2 = 4, 30.0
 STEM_BYTES = 4
 NEIGHBOURS, BLOCK = 16, 64
+# Votes of an average example that every score starts from.
+PRIOR_VOTES = 0.5
+ROWS_A_TASK = 20_000
 THRESHOLD = 0.3
 
 _NOT_A_LETTER = np.ones(256, bool)
@@ -134,13 +137,18 @@ class ExampleIndex:
         found, cosines = self.nearest(terms, times)
         weights = cosines ** 4
         toxic, clean = (weights * self.toxic[found]).sum(), (weights * self.clean[found]).sum()
-        return float(toxic + self.prior) / float(toxic + clean + 1), self.doc[found].tolist()
+        return float(toxic + self.prior * PRIOR_VOTES) / float(toxic + clean + PRIOR_VOTES), self.doc[found].tolist()
 
 
 def _score(index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [index.value.score(t, n) for t, n in zip(batch.column("terms").to_pylist(), batch.column("times").to_pylist())]
+            known: dict[tuple, tuple] = {}  # short texts and copies have equal vectors
+            out = []
+            for key in zip(map(tuple, batch.column("terms").to_pylist()), map(tuple, batch.column("times").to_pylist())):
+                if key not in known:
+                    known[key] = index.value.score(*map(list, key))
+                out.append(known[key])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s for s, _ in out], pa.float64()), pa.array([e for _, e in out], pa.list_(pa.int64()))],
                                              names=["doc_id", "score", "evidence"])
     return run
@@ -166,7 +174,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic, clean = (v or 0 for v in chosen.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
     n, has = F.lit(float(toxic + clean)), F.col("a") + F.col("b")
     chi2 = n * F.pow(F.col("a") * clean - F.col("b") * toxic, 2) / (has * (n - has) * float(max(1, toxic * clean)))
-    telling = counts.filter((has >= MIN_EXAMPLES) & (has < n)).withColumn("chi2", chi2).filter(F.col("chi2") >= MIN_CHI2)
+    telling = counts.filter((has >= MIN_EXAMPLES) & (has < n) & (F.col("a") * clean > F.col("b") * toxic)).withColumn("chi2", chi2).filter(F.col("chi2") >= MIN_CHI2)
     vocabulary = np.array([r.term for r in telling.orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()], np.int64).view(np.uint64)
     vocabulary.sort()
 
@@ -176,5 +184,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         everywhere[term] = count
     learned = [tuple(r) for r in vectors.join(chosen, "doc_id").select("doc_id", "terms", "times", "toxic").toLocalIterator()]
     index = spark.sparkContext.broadcast(ExampleIndex(learned, np.log((vectors.count() + 1) / (everywhere + 1)) + 1))
-    return (vectors.mapInArrow(_score(index), "doc_id long, score double, evidence array<long>")
+    # The vectors are small but searching takes time, so they are dealt out by rows, not by size.
+    tasks = max(spark.sparkContext.defaultParallelism, vectors.count() // ROWS_A_TASK)
+    return (vectors.repartition(tasks, "doc_id").mapInArrow(_score(index), "doc_id long, score double, evidence array<long>")
             .select("doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence"))
