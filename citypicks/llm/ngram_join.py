@@ -124,11 +124,11 @@ def _pairs(percent: int):
             group, size = np.repeat(np.arange(len(starts)), sizes), np.repeat(sizes, sizes)
             found = []
             for lag in range(1, min(DIRECT_PAIRS, int(sizes.max()))):
-                i = np.flatnonzero((group[lag:] == group[:-lag]) & ((size[lag:] <= DIRECT_PAIRS) | (lag == 1)))
+                i = np.flatnonzero((group[lag:] == group[:-lag]) & (size[lag:] <= DIRECT_PAIRS))
                 found.append((i, i + lag))
             large = np.flatnonzero(size > DIRECT_PAIRS)
-            for part in (0.25, 0.5, 0.75):
-                found.append(((starts + (sizes * part).astype(np.int64))[group[large]], large))
+            for hub in range(3):  # those whose rarest n-grams are shared ones: the least edited copies
+                found.append((starts[group[large]] + hub, large))
             i, j = (np.concatenate(x) for x in zip(*found))
             keep = _passes(t, i, j, percent)
             a, b = t["doc"][i[keep]], t["doc"][j[keep]]
@@ -192,16 +192,17 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     known = docs.filter("doc_id is not null")
     postings = known.mapInArrow(_prefixes(words, percent, counts), _POSTING)
-    candidates = settled(postings.repartition("token").sortWithinPartitions("token", "n", "set_hash", "doc")
+    candidates = settled(postings.repartition("token").sortWithinPartitions("token", "position", "set_hash", "n", "doc")
                          .mapInArrow(_pairs(percent), "a long, b long, token long, n int, position int, outline long"))
     pairs = settled(candidates.filter("b is not null").select("a", "b").distinct())
     large = candidates.filter("b is null").drop("b")
     members = pairs.select("a").union(pairs.select("b")).union(large.select("a")).distinct().withColumnRenamed("a", "doc_id")
-    texts = materialize(known.join(members, "doc_id", "left_semi"))
+    # Sort-merge joins at every size: a plan that changes with the input would hide what it costs to shuffle texts.
+    texts = materialize(known.join(members.hint("merge"), "doc_id", "left_semi"))
 
     def links(found: DataFrame) -> DataFrame:
-        both = (found.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+        both = (found.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b"))
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, percent), "a long, b long")
 
     same = sets.filter("n > 0 and doc_id is not null").groupBy("n", "one", "two").agg(F.min("doc_id").alias("b"))
