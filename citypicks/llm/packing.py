@@ -21,7 +21,7 @@ GROUP_PIECES = 20_000
 # Underfull sequences of a group that the exchange search looks at in a round.
 SEARCHED_BINS = 64
 # Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 _PIECE = "row_id long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
