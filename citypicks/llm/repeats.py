@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypicks.llm.arrays import mix, signed, span_hashes, text_chunks
+from citypicks.llm.arrays import mix, signed, slices, span_hashes, text_chunks
 from citypicks.llm.ngram_join import whole_groups
 from citypicks.operators.sizing import materialize
 
@@ -59,11 +60,11 @@ def _first_of_group(*columns: np.ndarray) -> np.ndarray:
 
 
 def _anchors(length: int):
-    """Of each anchor with equal surroundings, a batch's first occurrence; the others repeat it."""
+    """Every anchor with its surroundings.  Of equal ones a chunk's first counts; the others repeat it and have a negative size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, data, bounds in text_chunks(batch.column("text"), 8 << 20):
+            for first, data, bounds in text_chunks(batch.column("text"), 1 << 19):
                 at, hashes = anchors(data, bounds, length)
                 if not len(at):
                     continue
@@ -73,29 +74,42 @@ def _anchors(length: int):
                 doc, start, end = ids[first + text], low - bounds[text], high - bounds[text]
                 order = np.lexsort((start, doc, around, hashes))
                 new = _first_of_group(hashes[order], around[order])
+                size = np.where(new, 1, -1) * (end - start)[order]
+                # Known repeats only pass through the next step, dealt by document.
+                key = np.where(new, hashes[order], mix(doc[order].astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(hashes[order]), mask=~new), pa.array(signed(around[order]), mask=~new), pa.array(doc[order]),
-                     pa.array(start[order].astype(np.int32)), pa.array((end - start)[order].astype(np.int16))],
-                    names=["anchor", "around", "doc_id", "start", "size"])
+                    [pa.array(signed(key)), pa.array(signed(np.where(new, around[order], 0).astype(np.uint64))), pa.array(doc[order]),
+                     pa.array(start[order].astype(np.int32)), pa.array(size.astype(np.int16))], names=["anchor", "around", "doc_id", "start", "size"])
     return run
 
 
 def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which occurrences repeat an earlier one whole (no anchor), and which have an anchor that also has other surroundings."""
     for t in whole_groups(batches, "anchor"):
-        new, group = _first_of_group(t["anchor"], t["around"]), np.cumsum(_first_of_group(t["anchor"])) - 1
+        known = t["size"] < 0
+        new = _first_of_group(t["anchor"], t["around"]) & ~known
+        group = np.cumsum(_first_of_group(t["anchor"])) - 1
         several = np.bincount(group, weights=new)[group] > 1
         keep = ~new | several
-        yield pa.RecordBatch.from_arrays([pa.array(t["anchor"][keep], mask=~new[keep]), *(pa.array(t[c][keep]) for c in ("doc_id", "start", "size"))],
-                                         names=["anchor", "doc_id", "start", "size"])
+        yield pa.RecordBatch.from_arrays([pa.array(t["anchor"][keep], mask=~new[keep]), pa.array(t["doc_id"][keep]), pa.array(t["start"][keep]),
+                                          pa.array(np.abs(t["size"][keep]))], names=["anchor", "doc_id", "start", "size"])
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, null as empty ones: what the joins below shuffle."""
+    writer = zstandard.ZstdCompressor(level=3)
+    for batch in slices(batches):
+        data = [writer.compress(t.as_buffer() if t.is_valid else b"") for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], names=["doc_id", "data"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the places listed with each text, with the byte before them (-1 at a text's start)."""
-    for batch in batches:
+    reader = zstandard.ZstdDecompressor()
+    for batch in slices(batches):
         rows = []
-        for doc, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places")):
-            data = text.as_buffer().to_pybytes() if len(places) else b""
+        for doc, packed, places in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("places")):
+            data = reader.decompress(packed.as_py())
             flat = places.values.flatten()
             for anchor, start, size in zip(*(x.to_pylist() for x in flat)):
                 rows.append((anchor, doc, start, data[start: start + size]))
@@ -130,15 +144,26 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, least: int) -> Itera
     counts = np.maximum(0, sizes - least + 1)
     text = np.repeat(np.arange(len(texts)), counts)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    before = np.where(offset > 0, padded[text, offset - 1].astype(np.int64), -1 - np.arange(len(text)))
+    # Only suffixes that share their first bytes with others, and not the byte before them with all of these, can start a maximal repeat.
+    place = text * 2 * width + offset
+    start = mix(span_hashes(padded.ravel(), place, place + least) + groups[text].astype(np.uint64))
+    order = np.argsort(start, kind="stable")
+    new = _first_of_group(start[order]) if len(order) else np.zeros(0, bool)
+    kind = np.cumsum(new) - 1
+    differs = np.bincount(kind, weights=~new & (before[order] != np.roll(before[order], 1)), minlength=1)
+    some = np.sort(order[differs[kind] > 0]) if len(order) else order
+    text, offset, before = text[some], offset[some], before[some]
+    if not len(text):
+        return
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[text, offset]
     keyed = np.concatenate((groups[text].astype(">u4").view(np.uint8).reshape(-1, 4), suffixes), axis=1)
-    order = np.argsort(np.ascontiguousarray(keyed).view(f"V{width + 4}").ravel(), kind="stable") if len(keyed) else np.zeros(0, int)
-    text, offset, keyed = text[order], offset[order], keyed[order]
+    order = np.argsort(np.ascontiguousarray(keyed).view(f"V{width + 4}").ravel(), kind="stable")
+    text, offset, before, keyed = text[order], offset[order], before[order], keyed[order]
     differ = keyed[1:] != keyed[:-1]
     common = np.where(differ.any(1), differ.argmax(1), width + 4) - 4
     left = sizes[text] - offset
     common = np.minimum(common, np.minimum(left[1:], left[:-1]))
-    before = np.where(offset > 0, padded[text, offset - 1].astype(np.int64), -1 - np.arange(len(text)))
     changes = np.concatenate(([0, 0], np.cumsum(before[1:] != before[:-1])))
     for lo, hi, length in common_prefix_intervals(np.concatenate(([0], common)), least):
         if changes[hi + 1] > changes[lo + 1]:
@@ -179,22 +204,23 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     documents.  Null and short texts have no repeats, and rows without doc_id are left out.
     """
     texts = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seen = materialize(texts.mapInArrow(_anchors(length), "anchor long, around long, doc_id long, start int, size short"))
-    met = materialize(seen.filter("anchor is not null").repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "start")
+    met = materialize(texts.mapInArrow(_anchors(length), "anchor long, around long, doc_id long, start int, size short")
+                      .repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "start")
                       .mapInArrow(_compare_surroundings, "anchor long, doc_id long, start int, size short"))
-    whole = seen.filter("anchor is null").select("doc_id", "start", "size").union(met.filter("anchor is null").select("doc_id", "start", "size"))
+    whole = met.filter("anchor is null")
     places = met.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", F.col("size").cast("int").alias("size"))).alias("places"))
-    cut = texts.join(places.hint("merge"), "doc_id").select("doc_id", "text", "places").mapInArrow(_cut_out, "anchor long, doc_id long, start int, bytes binary")
+    cut = texts.mapInArrow(_compress, "doc_id long, data binary").join(places.hint("merge"), "doc_id").select("doc_id", "data", "places").mapInArrow(_cut_out, "anchor long, doc_id long, start int, bytes binary")
     ends = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats(length), "first_doc long, first_start int, doc_id long, start int, size int")
     nothing = F.lit(None)
     return ends.union(whole.select(nothing.cast("long"), nothing.cast("int"), "doc_id", "start", F.col("size").cast("int")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    reader = zstandard.ZstdDecompressor()
+    for batch in slices(batches):
         out = []
-        for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans")):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
+        for doc, packed, spans in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("spans")):
+            data = reader.decompress(packed.as_py())
             merged = []
             if spans.is_valid:
                 starts, sizes = (x.to_numpy() for x in spans.values.flatten())
@@ -225,6 +251,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     found = repeated_passages(docs, length)
     later = found.filter("first_doc is null or first_doc <> doc_id or first_start <> start")
-    spans = later.select("doc_id", "start", "size").groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
-    both = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans.hint("merge"), "doc_id", "left")
-    return both.select("doc_id", "text", "spans").mapInArrow(_remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    spans = later.select("doc_id", "start", "size").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_compress, "doc_id long, data binary")
+    return packed.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(_remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
