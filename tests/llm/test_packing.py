@@ -35,7 +35,7 @@ def test_round_trip(spark):
     plain = Tokenizer.from_file(FILE)
     plain.encode_special_tokens = True
     rng = random.Random(5)
-    parts = ["word", "don't", " 's", "\n", "\n\n", "  ", "\t", "é", "12", "...", " ", "\x1c", "<|endoftext|>", "ab-c", "'ll", " ", " "]
+    parts = ["word", "don't", " 's", "\n", "\n\n", "  ", "\t", "é", "12", "...", " ", "\x1c", "<|endoftext|>", "ab-c", "end.", "so?!", "é,", "a1.", "'ll", " ", " "]
     texts = [None, "", " ", "a", "\na", "a\n", "one two\nthree", "long text, " * 5000, "x" * 20_000]
     texts += [(" " if rng.random() < .5 else "").join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(400)]
     rows = [(i // 2 if i < 8 else i, t, 5) for i, t in enumerate(texts)]
