@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,49 +21,50 @@ SEPARATOR_ID = 0
 GROUP_PIECES = 20_000
 # Underfull sequences of a group that the exchange search looks at in a round.
 SEARCHED_BINS = 64
-# Words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
+# How byte-level vocabularies of this kind split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_RARE = re.compile("[^\\x00-\u024f\u2010-\u2027\u20ac]")
+# The fast splitter can refuse longer texts; ids are the same either way.
+_FAST_CHARACTERS = 500_000
 
 _PIECE = "row_id long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """Token ids of whole texts by way of remembered words.
+class FastTokenizer:
+    """The ids that a byte-level vocabulary file gives, at a fraction of its own library's time.
 
-    The byte-level vocabulary never merges across a single space or line break
-    between other characters, so such texts are put together from the ids of their
-    words; any other text goes to the tokenizer as a whole.
+    tiktoken splits and merges as the file's library does.  The two could know different
+    versions of Unicode, so texts with characters other than Latin letters and common marks
+    go to the file's own library.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        special = self.tokenizer.get_added_tokens_decoder()
+        # The file writes visible Latin-1 characters as themselves and the other bytes, in order, as characters from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in self.tokenizer.get_vocab().items() if i not in special}
+        self.fast = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if text.replace("\n", " ").split(" ") != text.split():
-            return self._encode([text])[0]
-        words = text.replace("\n", " \n").split(" ")
-        words[0] = "\n" + words[0]  # a word without a space before it, as after a line break
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode([w if w[:1] == "\n" else " " + w for w in new])))
-        return b"".join(map(self.known.__getitem__, words))[4:]
+        if len(text) > _FAST_CHARACTERS or _RARE.search(text):
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def _pieces(tokenizer_file: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = FastTokenizer(tokenizer_file)
         for batch in batches:
             rows, ids = [], []
             for row, doc, text in zip(batch.column("row_id").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text")):
