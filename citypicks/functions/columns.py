@@ -7,7 +7,7 @@ Spark supports it.  None of them depends on the session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,16 @@ def unwrap_quoted(c: Column | str) -> Column:
     return F.when(s.startswith('"') & s.endswith('"'), inner).otherwise(s)
 
 
+def raw_csv_fields(c: Column | str) -> Column:
+    """The fields of one CSV record as written, quotes included (array<string>)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_CSV_FIELD), 1)
+
+
+def badly_quoted(field: Column) -> Column:
+    """Whether a raw field opens a quote and doesn't end with the closing one."""
+    return field.startswith('"') & ~field.rlike(r'\A"(?:[^"]++|"")*+"\z')
+
+
 def csv_fields(c: Column | str) -> Column:
     """Split one CSV record into its fields (array<string>).
 
@@ -53,14 +63,12 @@ def csv_fields(c: Column | str) -> Column:
     after a closing quote is kept; nothing is trimmed.  An empty record is one
     empty field.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_CSV_FIELD), 1)
-
     def unquote(f: Column) -> Column:
         body = F.replace(F.regexp_extract(f, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
         tail = F.regexp_extract(f, _QUOTED_FIELD, 2)
         return F.when(f.startswith('"'), F.concat(body, tail)).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.transform(raw_csv_fields(c), unquote)
 
 
 def null_if_token(c: Column | str, tokens: Sequence[str] = preset.NULL_TOKENS) -> Column:
@@ -158,7 +166,3 @@ def maps_url(lat: Column | str, lon: Column | str, prefix: str = preset.MAPS_URL
 def place_label(nama_tempat: Column | str, kategori: Column | str) -> Column:
     """Display label 'name (category)'."""
     return F.concat(_col(nama_tempat), F.lit(" ("), _col(kategori), F.lit(")"))
-
-
-def in_list(c: Column | str, values: Iterable[str]) -> Column:
-    return _col(c).isin(list(values))

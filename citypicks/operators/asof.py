@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypicks.operators.sizing import broadcast_if_small
+from citypicks.operators.sizing import materialize
 
 BUCKET_MICROS = 3_600_000_000
 LEFT_ROWS_PER_SLICE = 1_000_000
@@ -52,19 +52,18 @@ def asof_latest(left: DataFrame, right: DataFrame, left_time: str, right_time: s
     right_last = rb.groupBy("_b").agg(F.max_by("_p", F.struct("_t", "_o")).alias("_last"))
     timeline = left_counts.join(right_last, "_b", "full")
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (timeline.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
+    # One row per hour with left rows: small enough to store, and Spark picks the join by its size.
+    buckets = materialize(timeline.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
                .where(F.col("_n").isNotNull())
                .select("_b", "_carry",
-                       F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_slice))).cast("int").alias("_s_n"))
-               .persist())
-    small = broadcast_if_small(buckets)
+                       F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_slice))).cast("int").alias("_s_n")))
 
-    lsl = (lb.join(small, "_b")
+    lsl = (lb.join(buckets, "_b")
            .withColumn("_s", F.pmod(F.xxhash64(*salt_cols), F.col("_s_n")).cast("int"))
            .select("_b", "_s", F.col(left_time).alias("_t"), F.lit(1).alias("_k"),
                    F.lit(None).cast("long").alias("_o"), F.lit(None).cast(rb.schema["_p"].dataType).alias("_p"),
                    "_carry", F.struct(*[F.col(c) for c in left_cols]).alias("_l")))
-    rsl = (rb.join(small.select("_b", "_s_n"), "_b")
+    rsl = (rb.join(buckets.select("_b", "_s_n"), "_b")
            .select("_b", F.explode(F.sequence(F.lit(0), F.col("_s_n") - 1)).alias("_s"), "_t",
                    F.lit(0).alias("_k"), "_o", "_p", F.lit(None).cast(buckets.schema["_carry"].dataType).alias("_carry"),
                    F.lit(None).cast(lsl.schema["_l"].dataType).alias("_l")))

@@ -73,6 +73,20 @@ def resolve_selection(requests: DataFrame, options: DataFrame, keys: list[str] |
             .drop("_opt", "_has", "_first", "_first_has", "_wanted"))
 
 
+def _published_segment(resolved: DataFrame, recs: DataFrame, keys: list[str], fallback_name: str) -> DataFrame:
+    """Requests that are served anything: is_fallback, and whose rows they get (``_look``)."""
+    has_fallback = recs.where(F.col("archetype") == fallback_name).select(*keys).distinct().withColumn(
+        "_fb_has", F.lit(True))
+    if keys:
+        base = resolved.join(F.broadcast(has_fallback), keys, "left")
+    else:
+        base = resolved.withColumn("_fb_has", has_fallback.select(F.count(F.lit(1)) > 0).scalar())
+    return (base.withColumn("is_fallback", ~F.col("selected_has_rows"))
+            .withColumn("_look", F.when(F.col("selected_has_rows"), F.col("selected"))
+                        .when(F.coalesce(F.col("_fb_has"), F.lit(False)), F.lit(fallback_name)))
+            .where(F.col("_look").isNotNull()).drop("_fb_has"))
+
+
 def lookup_with_fallback(resolved: DataFrame, recs: DataFrame, keys: list[str] | None = None,
                          fallback_name: str = preset.SERVING_FALLBACK_SEGMENT) -> DataFrame:
     """Rows of each request's selected archetype; when it has none, the rows of
@@ -81,34 +95,30 @@ def lookup_with_fallback(resolved: DataFrame, recs: DataFrame, keys: list[str] |
     Adds is_fallback and every recommendation column.
     """
     keys = keys or []
-    has_fallback = recs.where(F.col("archetype") == fallback_name).select(*keys).distinct().withColumn(
-        "_fb_has", F.lit(True))
-    base = resolved
-    if keys:
-        base = base.join(F.broadcast(has_fallback), keys, "left")
-    else:
-        base = base.withColumn("_fb_has", has_fallback.select(F.count(F.lit(1)) > 0).scalar())
-    looked = (base.withColumn("is_fallback", ~F.col("selected_has_rows"))
-              .withColumn("_look", F.when(F.col("selected_has_rows"), F.col("selected"))
-                          .when(F.coalesce(F.col("_fb_has"), F.lit(False)), F.lit(fallback_name)))
-              .where(F.col("_look").isNotNull()).drop("_fb_has"))
     r = F.broadcast(recs.withColumnRenamed("archetype", "_look"))
-    return looked.join(r, [*keys, "_look"]).withColumnRenamed("_look", "rec_archetype")
+    return (_published_segment(resolved, recs, keys, fallback_name).join(r, [*keys, "_look"])
+            .withColumnRenamed("_look", "rec_archetype"))
 
 
-def pick_shown(rows: DataFrame, seed: int = preset.DEFAULT_SEED, n: int = preset.SHOWN_PER_REQUEST,
-               placement: list[str] | None = None) -> DataFrame:
-    """Shuffle each request's rows by md5 of seed|request_id|rank_urutan and keep
-    ``n``: position 1 is the 'hero', the rest 'alternative'.
+def pick_shown(resolved: DataFrame, recs: DataFrame, seed: int = preset.DEFAULT_SEED, n: int = preset.SHOWN_PER_REQUEST,
+               keys: list[str] | None = None, fallback_name: str = preset.SERVING_FALLBACK_SEGMENT) -> DataFrame:
+    """Shuffle the rows each request can get by md5 of seed|request_id|rank_urutan and
+    keep ``n``: position 1 is the 'hero', the rest 'alternative'.
 
-    ``placement`` names columns that are constant per request and by which the
-    rows are already partitioned; adding them to the window keeps Spark from
-    shuffling the rows again by request_id.
+    Each archetype's few rows travel as one array, which is ordered and cut within
+    the request's own row, so requests are neither multiplied nor shuffled.
     """
-    order = C.serve_order_key(seed, "request_id", "rank_urutan")
-    w = Window.partitionBy(*(placement or []), "request_id").orderBy(order, "rank_urutan")
-    return (rows.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
-            .withColumn("role", F.when(F.col("position") == 1, F.lit("hero")).otherwise(F.lit("alternative"))))
+    keys = keys or []
+    details = [c for c in recs.columns if c not in (*keys, "archetype", "rank_urutan")]
+    lists = recs.groupBy(*keys, F.col("archetype").alias("_look")).agg(
+        F.collect_list(F.struct("rank_urutan", *details)).alias("_recs"))
+    rows = _published_segment(resolved, recs, keys, fallback_name).join(F.broadcast(lists), [*keys, "_look"])
+    shuffled = F.array_sort(F.transform("_recs", lambda r: F.struct(
+        C.serve_order_key(seed, "request_id", r["rank_urutan"]).alias("order"), r.alias("rec"))))
+    kept = [c for c in rows.columns if c not in ("_look", "_recs")]
+    shown = rows.select(*kept, F.posexplode(F.slice(shuffled, 1, n)).alias("_at", "_shown"))
+    return shown.select(*kept, "_shown.rec.*", (F.col("_at") + 1).cast("int").alias("position"),
+                        F.when(F.col("_at") == 0, F.lit("hero")).otherwise(F.lit("alternative")).alias("role"))
 
 
 SERVED_COLUMNS = ["request_id", "selected_archetype", "position", "role", "is_fallback", "nama_tempat", "kategori",
@@ -119,7 +129,7 @@ def serve(requests: DataFrame, recs: DataFrame, seed: int = preset.DEFAULT_SEED,
           archetypes=preset.ARCHETYPES, n: int = preset.SHOWN_PER_REQUEST,
           fallback_name: str = preset.SERVING_FALLBACK_SEGMENT, default: str = preset.DEFAULT_SELECTION,
           extra: list[str] | None = None, universe: DataFrame | None = None,
-          rain: str | None = None, placement: list[str] | None = None) -> DataFrame:
+          rain: str | None = None) -> DataFrame:
     """A main pick and up to ``n - 1`` alternatives per request, with map links.
 
     ``requests`` holds request_id, archetype (and ``keys``); they should be
@@ -131,8 +141,7 @@ def serve(requests: DataFrame, recs: DataFrame, seed: int = preset.DEFAULT_SEED,
     extra = extra or []
     options = segment_options(recs, keys, archetypes, fallback_name, universe)
     resolved = resolve_selection(requests, options, keys, default)
-    rows = lookup_with_fallback(resolved, recs, keys, fallback_name)
-    shown = pick_shown(rows, seed, n, placement)
+    shown = pick_shown(resolved, recs, seed, n, keys, fallback_name)
     if rain is not None:
         shown = advise(shown, F.col(rain))
     return shown.select(
@@ -164,5 +173,3 @@ def count_published(recs: DataFrame) -> DataFrame:
     return recs.agg(F.count(F.lit(1)).alias("published"),
                     F.count_distinct("archetype").alias("archetypes"),
                     F.count(F.when(F.col("metode") == preset.FALLBACK, 1)).alias("fallback_rows"))
-
-

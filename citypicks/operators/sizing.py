@@ -1,24 +1,18 @@
-"""Broadcast only what is proven small."""
+"""Small tables that are computed once and stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-# Dimension tables (rules, calendars, per-rule recommendations) stay far below this.
-DIMENSION_MAX_ROWS = 200_000
+from pyspark.sql import DataFrame, SparkSession
 
+from citypicks.plans.inputs import work_root
+from citypicks.sources.lake import delete_path
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the join
-    is left to Spark, which shuffles both sides (and splits skewed keys with
-    adaptive execution).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -27,12 +21,24 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows are written as Parquet into a fresh folder under the session's
     checkpoint dir and read back, so consumers (joins, scalar subqueries) read
     the stored rows instead of re-running the cleaning behind them, and a lost
-    executor does not force a recompute.  One job computes the table.
+    executor does not force a recompute.  One job computes the table, and Spark
+    broadcasts it or not by its stored size.
     """
-    import uuid
-
-    from citypicks.plans.inputs import work_root
-
     path = f"{work_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` stores within the block when it ends."""
+    paths: list[str] = []
+    token = _stored.set(paths)
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for path in paths:
+            delete_path(spark, path)

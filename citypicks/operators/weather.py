@@ -26,6 +26,12 @@ def weather_snapshot(readings: DataFrame, instant, default=preset.INGEST_WEATHER
     return chosen.select(*weather_triple(f["usable"], f["main"], f["temp"], f["description"], default))
 
 
+def readings_for(readings: DataFrame, since) -> DataFrame:
+    """The readings that can be in force at ``since`` or later, as a filter that reaches the scan."""
+    last = readings.where(F.col("fetched_at") <= instant_literal(since)).agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    return readings.where(F.col("fetched_at") >= instant_literal(since if last is None else last))
+
+
 def weather_at(ctx: DataFrame, readings: DataFrame, ts: str = "ts", salt: list[str] | None = None,
                default=preset.INGEST_WEATHER_DEFAULT, keep_slices: bool = False) -> DataFrame:
     """Attach the reading in force at each context's ``ts`` (as-of join).

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from citypicks import preset, schemas
 from citypicks.functions import columns as C
-from citypicks.operators import cleaning, context, ranking, serving
+from citypicks.operators import cleaning, context, ranking, reports, serving
 from citypicks.operators import weather as W
-from citypicks.operators.asof import SLICE_COLUMNS, first_per_key_in_slices
+from citypicks.operators.asof import first_per_key_in_slices
 from citypicks.operators.sizing import materialize
 from citypicks.plans import inputs
 from citypicks.sources import holidays as H
@@ -43,9 +43,9 @@ def _write(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return lake.read_dataset(df.sparkSession, path)
 
 
-def _dedup_requests(spark: SparkSession, root: str) -> DataFrame:
-    # Retried requests are exact copies, so any copy of a request_id will do.
-    return inputs.dashboard_requests(spark, root).dropDuplicates(["request_id"])
+def _distinct_requests(spark: SparkSession, root: str, *columns) -> DataFrame:
+    # Retried requests are exact copies, so equal rows are the same request.
+    return inputs.dashboard_requests(spark, root).select("request_id", *columns).distinct()
 
 
 # ----------------------------------------------------------------- cleaning
@@ -120,17 +120,17 @@ def parse_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ context
 
 def _request_context(spark: SparkSession, root: str) -> DataFrame:
-    reqs = _dedup_requests(spark, root).select("request_id", F.col("requested_at").alias("ts"))
+    reqs = _distinct_requests(spark, root, F.col("requested_at").alias("ts"))
     return context.time_context(reqs, silver_rules(spark, root), silver_holidays(spark, root))
 
 
 def local_time_of_requests(spark: SparkSession, root: str) -> DataFrame:
-    reqs = _dedup_requests(spark, root).select("request_id", F.col("requested_at").alias("ts"))
+    reqs = _distinct_requests(spark, root, F.col("requested_at").alias("ts"))
     return context.local_time(reqs).select("request_id", "local_date", "local_hour", "weekday")
 
 
 def apply_holidays(spark: SparkSession, root: str) -> DataFrame:
-    reqs = _dedup_requests(spark, root).select("request_id", F.col("requested_at").alias("ts"))
+    reqs = _distinct_requests(spark, root, F.col("requested_at").alias("ts"))
     marked = context.apply_holidays(context.local_time(reqs), silver_holidays(spark, root))
     return marked.select("request_id", "local_date", "is_holiday", "day_category", "holiday_name")
 
@@ -277,49 +277,36 @@ def recommend_per_rule(spark: SparkSession, root: str, seed: int = preset.DEFAUL
                     "lat", "lon", "kategori", "score", "metode", "rank_urutan"))
 
 
-def recommendations_for_contexts(ctx: DataFrame, rules: DataFrame, holidays: DataFrame, readings: DataFrame,
-                                 features: DataFrame, gold: DataFrame, seed: int = preset.DEFAULT_SEED,
-                                 ts: str = "ts", salt: list[str] | None = None,
-                                 keep_slices: bool = False) -> tuple[DataFrame, DataFrame]:
-    """For many contexts (rows with instant ``ts``): (contexts with set_key and
-    weather, recommendations per set_key).
-
-    Ranking runs once per distinct open-category set of the rule table, whose
-    result (at most sets x 80 rows) is broadcast to the contexts.
-    """
-    timed = context.time_context(ctx, rules, holidays, ts=ts)
-    weathered = W.weather_at(timed, readings, ts=ts, salt=salt, keep_slices=keep_slices)
-    sets = context.rule_grid(rules).select("set_key", "categories").unionByName(
+def _open_sets(rules: DataFrame) -> DataFrame:
+    """Every set of open categories that a moment can have: those of the week grid and the empty one."""
+    return context.rule_grid(rules).select("set_key", "categories").unionByName(
         rules.sparkSession.range(1).select(F.lit("").alias("set_key"), ranking.empty_categories().alias("categories")))
-    # At most 169 category sets (168 grid cells and the empty set) x 80 rows.
-    per_set = materialize(ranking.recommend_for_sets(sets, features, gold, seed))
-    return weathered, per_set
 
 
-def static_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(features, gold, rules, holidays), each computed once and stored.
+def lookup_tables(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED,
+                  gold: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rules, holidays, top ten per set of open categories): what any moment's recommendations are looked up in.
 
-    Long-running jobs (streams) take these once at start instead of cleaning
-    the survey, places, rules and calendar again in every micro-batch.
+    Ranking runs once per distinct set, at most 169 of them with 80 rows each.
+    ``gold`` takes features and places where they are at hand.
     """
-    features, gold = gold_inputs(spark, root)
-    return features, gold, materialize(silver_rules(spark, root)), materialize(silver_holidays(spark, root))
+    features, places = gold or gold_inputs(spark, root)
+    rules = silver_rules(spark, root)
+    per_set = materialize(ranking.recommend_for_sets(_open_sets(rules), features, places, seed))
+    return rules, silver_holidays(spark, root), per_set
 
 
-def _static(spark: SparkSession, root: str, static=None):
-    if static is not None:
-        return static
-    features, gold = gold_inputs(spark, root)
-    return features, gold, silver_rules(spark, root), silver_holidays(spark, root)
+def standing_tables(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``lookup_tables`` with all of them stored, for streams that use them in every batch."""
+    rules, holidays, per_set = lookup_tables(spark, root, seed)
+    return materialize(rules), materialize(holidays), per_set
 
 
 def _contexts_with_recs(ctx: DataFrame, spark: SparkSession, root: str, seed: int, ts: str,
-                        salt: list[str] | None = None, readings: DataFrame | None = None,
-                        static=None) -> DataFrame:
-    features, gold, rules, holidays = _static(spark, root, static)
+                        readings: DataFrame | None = None, static=None) -> DataFrame:
+    rules, holidays, per_set = static or lookup_tables(spark, root, seed)
     readings = readings if readings is not None else inputs.weather_readings(spark, root)
-    weathered, per_set = recommendations_for_contexts(
-        ctx, rules, holidays, readings, features, gold, seed, ts=ts, salt=salt)
+    weathered = W.weather_at(context.time_context(ctx, rules, holidays, ts=ts), readings, ts=ts)
     joined = weathered.withColumn("_rain", C.is_rain("main")).join(F.broadcast(per_set), "set_key")
     return ranking.advise(joined, F.col("_rain"))
 
@@ -361,7 +348,7 @@ def recommend_per_request_hour(spark: SparkSession, root: str, seed: int = prese
 # ------------------------------------------------------------------ serving
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return _dedup_requests(spark, root).select("request_id", "archetype")
+    return _distinct_requests(spark, root, "archetype")
 
 
 def segment_options(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, seed: int = preset.DEFAULT_SEED) -> DataFrame:
@@ -389,30 +376,26 @@ def serve_dashboard(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, see
 
 
 def serve_requests_in_context(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED,
-                              requests: DataFrame | None = None, static=None) -> DataFrame:
+                              requests: DataFrame | None = None, static=None, readings: DataFrame | None = None,
+                              keep: tuple[str, ...] = ()) -> DataFrame:
     """Serve every request as of its own moment: its local time, rule and weather.
 
     Requests are shuffled once, by the as-of join's time slices: retried
-    copies share a slice, so dropping them and picking the shown rows both run
-    inside that partitioning.
+    copies share a slice, so dropping them runs inside that partitioning.
+    ``keep`` names further request columns for the result.
     """
     reqs = requests if requests is not None else inputs.dashboard_requests(spark, root)
-    ctx = reqs.select("request_id", "requested_at", "archetype")
-    features, gold, rules, holidays = _static(spark, root, static)
-    weathered, per_set = recommendations_for_contexts(
-        ctx, rules, holidays, inputs.weather_readings(spark, root), features, gold, seed,
-        ts="requested_at", salt=["request_id"], keep_slices=True)
-    weathered = first_per_key_in_slices(weathered, "request_id")
-    keyed = weathered.select("request_id", "requested_at", "archetype", "set_key", *SLICE_COLUMNS,
-                             F.col("main").alias("weather_main"), C.is_rain("main").alias("_rain"))
-    # Every context's set comes from the week grid (or is empty), so the grid bounds the keys.
-    universe = context.rule_grid(rules).select("set_key").unionByName(
-        spark.range(1).select(F.lit("").alias("set_key"))).distinct()
-    served = serving.serve(keyed, per_set, seed, keys=["set_key"], extra=["requested_at", "weather_main"],
-                           universe=F.broadcast(universe), rain="_rain", placement=SLICE_COLUMNS)
+    readings = readings if readings is not None else inputs.weather_readings(spark, root)
+    rules, holidays, per_set = static or lookup_tables(spark, root, seed)
+    timed = context.time_context(reqs.select("request_id", "requested_at", "archetype", *keep), rules, holidays, ts="requested_at")
+    weathered = W.weather_at(timed, readings, ts="requested_at", salt=["request_id"], keep_slices=True)
+    keyed = first_per_key_in_slices(weathered, "request_id").select(
+        "request_id", "requested_at", "archetype", "set_key", *keep, F.col("main").alias("weather_main"), C.is_rain("main").alias("_rain"))
+    served = serving.serve(keyed, per_set, seed, keys=["set_key"], extra=["requested_at", "weather_main", *keep],
+                           universe=F.broadcast(_open_sets(rules).select("set_key").distinct()), rain="_rain")
     return served.select("request_id", "requested_at", "selected_archetype", "position", "role", "is_fallback",
                          "nama_tempat", "kategori", "lat", "lon", "rank_urutan",
-                         "pesan_strategi", "warna_border", "maps_url", "label", "weather_main")
+                         "pesan_strategi", "warna_border", "maps_url", "label", "weather_main", *keep)
 
 
 def recommendation_links(spark: SparkSession, root: str, instant=DEFAULT_INSTANT, seed: int = preset.DEFAULT_SEED) -> DataFrame:
@@ -437,8 +420,7 @@ def request_load_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
     the shuffle, so a very busy session (a lobby kiosk) costs no more than
     others.  Columns: weekday, local_hour, requests, sessions, unselected.
     """
-    reqs = _dedup_requests(spark, root).select("request_id", "session_id", "archetype",
-                                               F.col("requested_at").alias("ts"))
+    reqs = _distinct_requests(spark, root, "session_id", "archetype", F.col("requested_at").alias("ts"))
     local = context.local_time(reqs)
     return local.groupBy("weekday", "local_hour").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -465,3 +447,33 @@ def weather_feed_health(spark: SparkSession, root: str, late_after_minutes: int
                 F.count_distinct(F.when(F.col("usable"), F.col("reading_id"))).alias("usable"),
                 F.count_distinct(F.when(F.col("error"), F.col("reading_id"))).alias("errors"),
                 F.count_distinct(F.when(F.col("late"), F.col("reading_id"))).alias("late")))
+
+
+def survey_answer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How common each trait and habitat answer is per archetype, for the segment descriptions."""
+    return reports.answer_profile(silver_survey(spark, root))
+
+
+def quarantine_survey_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Survey lines that don't line up with their file's header, stored with the reason."""
+    return _write(S.misaligned_lines(inputs.survey_lines(spark, root)), _out(spark, out_root), "quarantine", "survey_lines")
+
+
+def request_selection_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How often each requested archetype is served as itself or as another, each request at its own moment."""
+    rules, holidays, per_set = lookup_tables(spark, root)
+    timed = context.time_context(_distinct_requests(spark, root, "requested_at", "archetype"), rules, holidays, ts="requested_at")
+    options = serving.segment_options(per_set, ["set_key"], universe=_open_sets(rules))
+    return reports.selection_drift(serving.resolve_selection(timed, options, ["set_key"]))
+
+
+def session_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """How users move between archetypes within each dashboard session."""
+    return reports.session_journeys(_distinct_requests(spark, root, "session_id", "requested_at", "archetype"))
+
+
+def place_exposure(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED) -> DataFrame:
+    """How often each recommendable place was shown, to find those shown too much or never."""
+    gold = gold_inputs(spark, root)
+    shown = serve_requests_in_context(spark, root, seed, static=lookup_tables(spark, root, seed, gold), keep=("session_id",))
+    return reports.place_exposure(shown, gold[1])

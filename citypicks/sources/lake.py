@@ -5,11 +5,13 @@ A dataset is replaced as a whole.  Each write lands in a fresh version folder
 ``<dataset>/_commit_<version>`` is created, after all data files are in place.
 Readers resolve the newest committed version, so they never see a partly
 written dataset, and a failed write leaves the previous version current.
-Older versions stay on storage until an operator prunes them.
+``prune_versions`` removes old versions that the same run wrote; those of earlier
+runs are left to the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 
 _COMMIT_PREFIX = "_commit_"
 
+# Versions that this process wrote, by dataset path: the only ones it may remove.
+_written: dict[str, set[str]] = {}
+
 
 def dataset_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -41,6 +46,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file that the caller made itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def source_tag(spark: SparkSession, path: str) -> str:
+    """Twelve hex digits that change when any file under ``path`` changes (by name, size or time)."""
+    fs, jpath = _fs(spark, path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Committed versions of a dataset, oldest first."""
     fs, jpath = _fs(spark, path)
@@ -55,23 +76,37 @@ def current_version_path(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/v={versions[-1]}" if versions else None
 
 
-def write_dataset(df: DataFrame, path: str) -> str:
-    """Replace the dataset at ``path`` with ``df`` and return the new version.
+def write_dataset(df: DataFrame, path: str, tag: str | None = None) -> str:
+    """Replace the dataset at ``path`` with ``df`` and return the new version, which ends in ``tag`` if given.
 
     Write errors propagate; the commit marker is only created after Spark's
     job commit succeeded, so a failure never changes what readers see.
     """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:12]}"
     target = f"{path.rstrip('/')}/v={version}"
     df.write.mode("errorifexists").parquet(target)
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_COMMIT_PREFIX}{version}")
     fs.create(marker, False).close()
+    _written.setdefault(path.rstrip("/"), set()).add(version)
     return version
 
 
+def prune_versions(spark: SparkSession, path: str, keep: int = 1) -> int:
+    """Remove versions beyond the newest ``keep`` that this run wrote; returns how many went.
+
+    A version's marker goes before its data, so no reader finds half of it.
+    """
+    path, old = path.rstrip("/"), committed_versions(spark, path)[:-max(1, keep)]
+    own = [v for v in old if v in _written.get(path, ())]
+    for version in own:
+        delete_path(spark, f"{path}/{_COMMIT_PREFIX}{version}")
+        delete_path(spark, f"{path}/v={version}")
+    return len(own)
+
+
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the newest committed version of a dataset."""
     current = current_version_path(spark, path)
@@ -101,16 +136,9 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
         raise
 
 
-def read_first_available(paths: Sequence[str], reader: Callable[[str], DataFrame],
-                         spark: SparkSession) -> DataFrame | None:
-    """The first input among ``paths`` that exists and has rows (fresh extract before fallback copy)."""
-    for path in paths:
-        if not path_exists(spark, path):
-            continue
-        df = reader(path)
-        if not df.isEmpty():
-            return df
-    return None
+def read_first_available(readers: Sequence[Callable[[], DataFrame | None]]) -> DataFrame | None:
+    """The first input that exists, say a fresh extract before the last landed copy; readers give None for a missing one."""
+    return next((df for read in readers if (df := read()) is not None), None)
 
 
 def publish_if_nonempty(df: DataFrame, guard: DataFrame, path: str) -> bool:

@@ -114,6 +114,24 @@ def parse_with_headers(data: DataFrame, null_tokens=preset.NULL_TOKENS) -> DataF
             .select("file_name", "line_no", "names", F.map_from_entries(first_only).alias("fields")))
 
 
+def misaligned_lines(lines: DataFrame) -> DataFrame:
+    """Data lines whose fields don't line up with their file's header.
+
+    reason is 'quotes' when a quoted field is never closed or goes on after its closing
+    quote, else 'long' or 'short' for more or fewer fields than the header.
+    Columns: file_name, line_no, reason, expected, found (null for 'quotes'), text.
+    """
+    data = decoded_with_headers(lines).where((F.col("line_no") > F.col("header_line_no")) & (F.col("text") != ""))
+    sized = data.withColumn("_raw", C.raw_csv_fields("text")).select(
+        "file_name", "line_no", "text", F.size("names").alias("expected"), F.size("_raw").alias("_n"),
+        F.exists("_raw", C.badly_quoted).alias("_open"))
+    reason = (F.when(F.col("_open"), "quotes").when(F.col("_n") > F.col("expected"), "long")
+              .when(F.col("_n") < F.col("expected"), "short"))
+    return (sized.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "reason", "expected",
+                    F.when(~F.col("_open"), F.col("_n")).alias("found"), "text"))
+
+
 def land_bronze(lines: DataFrame) -> DataFrame:
     """Reassemble raw exports byte for byte: one row per file, its lines in
     line_no order joined by a line feed, no decoding or repair.
@@ -121,14 +139,14 @@ def land_bronze(lines: DataFrame) -> DataFrame:
     A file is by definition one value here, so its lines meet in one task.
     Columns: file_name, content, size.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", F.hex("line").alias("hex"))))
-    files = lines.groupBy("file_name").agg(ordered.alias("_lines"))
-    content = F.unhex(F.array_join(F.transform("_lines", lambda x: x["hex"]), "0A"))
-    return files.select("file_name", content.alias("content")).withColumn(
+    content = F.expr("listagg(line, X'0A') WITHIN GROUP (ORDER BY line_no)")
+    return lines.groupBy("file_name").agg(content.alias("content")).withColumn(
         "size", F.octet_length("content").cast("bigint"))
 
 
-def read_raw_files(spark, path: str) -> DataFrame:
-    """Land raw files of any format unchanged: path, content, size."""
-    return (spark.read.format("binaryFile").load(path)
-            .select("path", "content", F.col("length").alias("size")))
+def landed_lines(exports: DataFrame) -> DataFrame:
+    """The physical lines of exports kept by ``land_bronze``: file_name, line_no, line."""
+    # Latin-1 maps every byte to one character and back.
+    lines = F.split(F.decode("content", LATIN1), "\n", -1)
+    return exports.select("file_name", F.posexplode(lines).alias("_at", "_line")).select(
+        "file_name", (F.col("_at") + 1).cast("int").alias("line_no"), F.encode("_line", LATIN1).alias("line"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citypicks.operators.sizing import temporary_tables
 from citypicks.sources.lake import path_exists
 
 BATCH = "_batch"
@@ -51,7 +52,11 @@ def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint:
         available_now: bool = True, processing_time: str | None = None) -> None:
     """Start the stream with ``handle`` per micro-batch; with ``available_now`` run
     until the source is drained, otherwise block on a processing-time trigger."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    def handle_and_clean(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_clean).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
     query.awaitTermination()

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from citypicks import preset, schemas
 from citypicks.functions import columns as C
+from citypicks.operators.weather import readings_for
 from citypicks.plans import inputs, jobs
 from citypicks.streaming.common import BATCH, not_stored_yet, read_sink, read_stream, run, stored_rows, write_batch
 from citypicks.streaming.ingest import FETCH_DATE, new_weather_rows
@@ -33,8 +34,8 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
             available_now: bool = True, processing_time: str = "30 minutes") -> None:
     """Keep per-tick recommendations current as weather readings stream in.
 
-    Survey, places, rules and holidays come from ``root`` and are cleaned once
-    when the stream starts.  Each batch stores
+    Survey, places, rules and holidays come from ``root``; they are cleaned and the top
+    tens ranked once, when the stream starts.  Each batch stores
     its new readings, then recomputes every tick from the start of the day of
     the batch's earliest reading (or of the previous batches' latest reading,
     if earlier) up to the latest reading seen, replacing those days' tick
@@ -43,7 +44,7 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
     """
     stream = read_stream(spark, source, schemas.WEATHER_READINGS, max_files_per_trigger)
     raw_sink, ticks_sink = _raw_sink(sink), _ticks_sink(sink)
-    static = jobs.static_inputs(spark, root)
+    static = jobs.standing_tables(spark, root, seed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_weather_rows(spark, batch, raw_sink, batch_id)
@@ -64,7 +65,8 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
         since = batch_min if before is None else min(batch_min, before)
         start = max(since - since % _DAY_MICROS, first_seen)
         ticks = jobs.half_hour_ticks(everything, start, last_seen)
-        recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=everything, static=static)
+        needed = readings_for(everything, start)
+        recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=needed, static=static)
         out = recs.select(*[f.name for f in TICK_SCHEMA.fields]).withColumn(TICK_DATE, C.local_date("tick", 0))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(TICK_DATE).parquet(ticks_sink))
@@ -98,12 +100,16 @@ def serve_requests(spark: SparkSession, root: str, source: str, sink: str, check
     served by earlier batches.
     """
     stream = read_stream(spark, source, schemas.DASHBOARD_REQUESTS, max_files_per_trigger)
-    static = jobs.static_inputs(spark, root)
+    static = jobs.standing_tables(spark, root, seed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.dropDuplicates(["request_id"]).withColumn(REQUEST_DATE, C.local_date("requested_at", 0))
         reqs = not_stored_yet(reqs, sink, batch_id, "request_id", REQUEST_DATE).select(batch.columns)
-        served = jobs.serve_requests_in_context(spark, root, seed, requests=reqs, static=static)
+        first = reqs.agg(F.min(F.unix_micros("requested_at"))).first()[0]
+        if first is None:
+            return
+        readings = readings_for(inputs.weather_readings(spark, root), first)
+        served = jobs.serve_requests_in_context(spark, root, seed, requests=reqs, static=static, readings=readings)
         write_batch(served.withColumn(REQUEST_DATE, C.local_date("requested_at", 0)), sink, batch_id, [REQUEST_DATE])
 
     run(stream, handle, checkpoint, available_now, processing_time)
