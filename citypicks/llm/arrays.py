@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
@@ -64,6 +65,19 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         first = last
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes, null as empty ones, for joins that shuffle them."""
+    writer = zstandard.ZstdCompressor(level=3)
+    for batch in slices(batches):
+        data = [writer.compress(t.as_buffer() if t.is_valid else b"") for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], names=["doc_id", "data"])
+
+
+def unpack_texts(column: pa.Array) -> pa.Array:
+    reader = zstandard.ZstdDecompressor()
+    return pa.array([reader.decompress(x) for x in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in a chunk, and where each text's words begin in those lists.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypicks.llm.arrays import mix, shingle_sets, signed
+from citypicks.llm.arrays import mix, pack_texts, shingle_sets, signed, slices, unpack_texts
 from citypicks.llm.components import connected_components, settled
 from citypicks.operators.sizing import materialize
 
@@ -72,9 +72,7 @@ def _prefixes(words: int, percent: int, counts):
                 common = rarity[(s >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
                 length = len(s) - -(-percent * len(s) // 100) + 1
                 front = np.lexsort((s, common))[:length]
-                quarters = np.minimum(np.bincount((s & np.uint64(3)).astype(np.int64), minlength=4), 65535)
-                outline = int(quarters @ (1 << np.array([0, 16, 32, 48], object)))
-                outline -= (outline >> 63) << 64
+                outline = np.bincount((s & np.uint64(7)).astype(np.int64), minlength=8).astype(np.uint8).view(np.int64)[0]
                 out.append((s[front], np.full(length, doc), np.full(length, key[1], np.uint64), np.full(length, len(s), np.int32),
                             np.arange(length, dtype=np.int32), np.full(length, outline)))
             if out:
@@ -90,11 +88,9 @@ def _passes(t: dict, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     need = _needed(n + m, percent)
     ok = (t["doc"][i] != t["doc"][j]) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
     ok &= 1 + np.minimum(n - t["position"][i] - 1, m - t["position"][j] - 1) >= need
-    a, b = t["outline"][i].view(np.uint64), t["outline"][j].view(np.uint64)
-    apart = np.zeros(len(i), np.int64)
-    for shift in (0, 16, 32, 48):
-        x, y = ((v >> np.uint64(shift)) & np.uint64(65535) for v in (a, b))
-        apart += np.abs(x.astype(np.int64) - y.astype(np.int64))
+    # An outline counts a set's n-grams in 8 classes, modulo 256; the sets differ in at least as many as these counts do.
+    more = t["outline"][i].view(np.uint8) - t["outline"][j].view(np.uint8)
+    apart = np.minimum(more, -more).reshape(-1, 8).sum(1, dtype=np.int64)
     return ok & (apart <= n + m - 2 * need)
 
 
@@ -162,9 +158,9 @@ def _pairs_across(percent: int):
 
 def _verified(words: int, percent: int):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
-            for s, t in zip(shingle_sets(batch.column("text_a"), words), shingle_sets(batch.column("text_b"), words)):
+            for s, t in zip(*(shingle_sets(unpack_texts(batch.column(c)), words) for c in ("text_a", "text_b"))):
                 both = np.intersect1d(s, t, assume_unique=True).size
                 keep.append(100 * both >= percent * (len(s) + len(t) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -196,13 +192,13 @@ def ngram_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                          .mapInArrow(_pairs(percent), "a long, b long, token long, n int, position int, outline long"))
     pairs = settled(candidates.filter("b is not null").select("a", "b").distinct())
     large = candidates.filter("b is null").drop("b")
-    members = pairs.select("a").union(pairs.select("b")).union(large.select("a")).distinct().withColumnRenamed("a", "doc_id")
-    # Sort-merge joins at every size: a plan that changes with the input would hide what it costs to shuffle texts.
-    texts = materialize(known.join(members.hint("merge"), "doc_id", "left_semi"))
 
     def links(found: DataFrame) -> DataFrame:
-        both = (found.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
-                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b"))
+        members = found.select("a").union(found.select("b")).distinct().withColumnRenamed("a", "doc_id")
+        # Sort-merge joins at every size: a plan that changes with the input would hide what it costs to shuffle texts.
+        texts = materialize(known.mapInArrow(pack_texts, "doc_id long, data binary").join(members.hint("merge"), "doc_id", "left_semi"))
+        both = (found.join(texts.select(F.col("doc_id").alias("a"), F.col("data").alias("text_a")).hint("merge"), "a")
+                .join(texts.select(F.col("doc_id").alias("b"), F.col("data").alias("text_b")).hint("merge"), "b"))
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, percent), "a long, b long")
 
     same = sets.filter("n > 0 and doc_id is not null").groupBy("n", "one", "two").agg(F.min("doc_id").alias("b"))

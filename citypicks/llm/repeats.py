@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypicks.llm.arrays import mix, signed, slices, span_hashes, text_chunks
+from citypicks.llm.arrays import mix, pack_texts, signed, slices, span_hashes, text_chunks
 from citypicks.llm.ngram_join import whole_groups
 from citypicks.operators.sizing import materialize
 
@@ -95,14 +95,6 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                                           pa.array(np.abs(t["size"][keep]))], names=["anchor", "doc_id", "start", "size"])
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as compressed bytes, null as empty ones: what the joins below shuffle."""
-    writer = zstandard.ZstdCompressor(level=3)
-    for batch in slices(batches):
-        data = [writer.compress(t.as_buffer() if t.is_valid else b"") for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], names=["doc_id", "data"])
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the places listed with each text, with the byte before them (-1 at a text's start)."""
     reader = zstandard.ZstdDecompressor()
@@ -209,7 +201,7 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                       .mapInArrow(_compare_surroundings, "anchor long, doc_id long, start int, size short"))
     whole = met.filter("anchor is null")
     places = met.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", F.col("size").cast("int").alias("size"))).alias("places"))
-    cut = texts.mapInArrow(_compress, "doc_id long, data binary").join(places.hint("merge"), "doc_id").select("doc_id", "data", "places").mapInArrow(_cut_out, "anchor long, doc_id long, start int, bytes binary")
+    cut = texts.mapInArrow(pack_texts, "doc_id long, data binary").join(places.hint("merge"), "doc_id").select("doc_id", "data", "places").mapInArrow(_cut_out, "anchor long, doc_id long, start int, bytes binary")
     ends = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats(length), "first_doc long, first_start int, doc_id long, start int, size int")
     nothing = F.lit(None)
     return ends.union(whole.select(nothing.cast("long"), nothing.cast("int"), "doc_id", "start", F.col("size").cast("int")))
@@ -252,5 +244,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     found = repeated_passages(docs, length)
     later = found.filter("first_doc is null or first_doc <> doc_id or first_start <> start")
     spans = later.select("doc_id", "start", "size").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_compress, "doc_id long, data binary")
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack_texts, "doc_id long, data binary")
     return packed.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(_remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
