@@ -3,7 +3,7 @@
 import random
 
 from citypicks.operators import reports
-from citypicks.plans import cycle
+from citypicks.plans import cycle, jobs
 from citypicks.sources import lake
 from citypicks.sources import survey as S
 from tests import builders as B
@@ -62,3 +62,23 @@ def test_cycles_without_fresh_extracts(spark, data_dir, scratch):
     cycle.run_cycle(spark, root, out, "2026-01-06T10:00:00Z", extracts=f"{scratch}/none", keep_versions=1)
     assert {tuple(r) for r in cycle.lake_contents(spark, out).collect()} == first and len(first) == 8
     assert bronze == {n: lake.committed_versions(spark, f"{out}/bronze/{n}") for n in bronze}
+
+
+def test_request_load(spark, scratch):
+    def request(number, session, when, archetype):
+        return number, session, when, when, archetype, "web"
+
+    monday, tuesday = B.ts(2026, 1, 5, 15, 59), B.ts(2026, 1, 5, 16, 0)  # 23:59 and 0:00 at UTC+8
+    rows = [request(1, "s", monday, None), request(2, "s", tuesday, "Sporty"), request(2, "s", tuesday, "Sporty"),
+            request(3, "s", tuesday, None), request(4, "t", tuesday, None)]
+    root = B.write_inputs(spark, f"{scratch}/load", requests=rows)
+    assert {tuple(r) for r in jobs.request_load_by_local_hour(spark, root).collect()} == {("Senin", 23, 1, 1, 1), ("Selasa", 0, 3, 2, 2)}
+
+
+def test_weather_feed_health(spark, scratch):
+    day, late = B.ts(2026, 1, 5, 10), B.ts(2026, 1, 5, 11, 1)
+    good, bad = B.reading(1, day), B.reading(2, day, status=500)
+    rows = [good, good, bad, (3, day, late, 200, good[4]), B.reading(4, B.ts(2026, 1, 6), payload="{")]
+    root = B.write_inputs(spark, f"{scratch}/health", readings=rows)
+    got = {(str(r.fetch_date), r.responses, r.readings, r.usable, r.errors, r.late) for r in jobs.weather_feed_health(spark, root).collect()}
+    assert got == {("2026-01-05", 4, 3, 2, 1, 1), ("2026-01-06", 1, 1, 0, 0, 0)}
