@@ -2,12 +2,15 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their number of
 tokens, then by their leading tokens.  Tokens with digits are variable fields.  In each
-leaf, lines that agree in most tokens share a template, whose other tokens become
-variable too.  A template that recurs across documents is boilerplate.
+leaf, lines that differ in few tokens from a template's first line share the template, as
+long as most of its tokens, and one beyond the leading ones, are the same in all its lines.
+Lines with too few constant tokens for that are compared whole, digits and all.  What
+recurs across documents is boilerplate.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +24,19 @@ from citypicks.operators.sizing import materialize
 
 LEADING_TOKENS = 3
 MIN_TOKENS = 3
-# Share of tokens in which a line agrees with a template it belongs to.
-AGREEMENT = 0.7
+# Percentage of tokens in which a line may differ from the first line of its template.
+DIFFERENT_PERCENT = 30
 
 _LINE_END = np.arange(256) == 10
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) < 58)
 
 
 def _lines(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per chunk of texts: each line's text, hash and token bounds, and the tokens' hashes, 0 for variable fields."""
+    """Per chunk of texts: each line's text, hash, kind and token bounds, and the tokens' hashes, 0 for variable fields.
+
+    The kind is 2 for lines that can share a template, 1 for those compared whole, which
+    have no variable fields, and 0 for those without a constant token.
+    """
     for first, data, bounds in text_chunks(column):
         breaks = np.flatnonzero(_LINE_END[data]) + 1
         text = np.concatenate((np.arange(len(bounds) - 1), np.searchsorted(bounds, breaks - 1, "right") - 1))
@@ -39,11 +46,15 @@ def _lines(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         begins, ends, cuts = word_spans(data, np.append(starts, len(data)))
         tokens = span_hashes(data, begins, ends) | np.uint64(1)
         digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-        tokens[digits[ends] > digits[begins]] = 0
-        place = np.arange(len(tokens)) - np.repeat(cuts[:-1], np.diff(cuts))
-        sums = np.concatenate(([0], np.cumsum(mix(tokens + place.astype(np.uint64)), dtype=np.uint64))).astype(np.uint64)
-        hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.diff(cuts).astype(np.uint64))
-        yield first + text, hashes, cuts, tokens
+        size = np.diff(cuts)
+        place = np.arange(len(tokens)) - np.repeat(cuts[:-1], size)
+        field = digits[ends] > digits[begins]
+        constant, beyond = (np.diff(np.concatenate(([0], np.cumsum(x)))[cuts]) for x in (~field, ~field & (place >= LEADING_TOKENS)))
+        kind = np.where((2 * constant > size) & (beyond > 0), 2, np.minimum(constant, 1))
+        tokens[field & np.repeat(kind == 2, size)] = 0
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens + place.astype(np.uint64)), dtype=np.uint64)))
+        hashes = mix(sums[cuts[1:]] - sums[cuts[:-1]] + size.astype(np.uint64))
+        yield first + text, hashes, kind, cuts, tokens
 
 
 def _occurrences(min_documents: int):
@@ -55,9 +66,9 @@ def _occurrences(min_documents: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for text, line, cuts, tokens in _lines(batch.column("text")):
+            for text, line, kind, cuts, tokens in _lines(batch.column("text")):
                 size = np.diff(cuts)
-                own = np.flatnonzero(size >= MIN_TOKENS)
+                own = np.flatnonzero((kind > 0) & (size >= MIN_TOKENS))
                 doc = ids[text[own]]
                 order = np.lexsort((doc, line[own]))
                 own, doc = own[order], doc[order]
@@ -67,30 +78,39 @@ def _occurrences(min_documents: int):
                 own, doc = own[new], doc[new]
                 start = np.concatenate(([True], line[own][1:] != line[own][:-1]))
                 nth = np.arange(len(own)) - np.flatnonzero(start)[np.cumsum(start) - 1]
-                leaf = size[own].astype(np.uint64)
+                leaf, shared = mix(line[own] + np.uint64(1)), kind[own] == 2  # lines compared whole have a leaf each
+                branch = size[own[shared]].astype(np.uint64)
                 for k in range(LEADING_TOKENS):
-                    leaf = mix(leaf + tokens[cuts[own] + k])
+                    branch = mix(branch + tokens[cuts[own[shared]] + k])
+                leaf[shared] = branch
                 short = (tokens >> np.uint64(48)).astype(np.uint16) | (tokens > 0)
-                marks = [short[cuts[o]: cuts[o + 1]].tobytes() if n < min_documents else None for o, n in zip(own.tolist(), nth.tolist())]
+                marks = [None if n >= min_documents else short[cuts[o]: cuts[o + 1]].tobytes() if s else b""
+                         for o, n, s in zip(own.tolist(), nth.tolist(), shared.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(signed(leaf)), pa.array(signed(line[own])), pa.array(doc), pa.array(marks, pa.binary())],
                                                  names=["leaf", "line", "doc_id", "tokens"])
     return run
 
 
 def _templates(lines: np.ndarray) -> np.ndarray:
-    """The template number of each of a leaf's distinct lines (rows of token marks, most frequent line first)."""
-    member, templates = np.zeros(len(lines), np.int64), np.zeros((0, lines.shape[1]), lines.dtype)
+    """The template of each of a leaf's distinct lines (rows of token marks, most frequent line first), as the number of its first line."""
+    size = lines.shape[1]
+    different, constant = size * DIFFERENT_PERCENT // 100, lines > 0
+    # Cut into one part more than may differ, a line has a part in common with the first line of its template.
+    parts = np.array_split(np.arange(LEADING_TOKENS, size), min(different, size - LEADING_TOKENS - 1) + 1)
+    member, by_part = np.arange(len(lines)), defaultdict(list)
     for i, line in enumerate(lines):
-        same = (templates == line) & (line > 0)
-        fields = (templates == 0) | (line == 0)
-        share = (same.sum(1) + fields.sum(1) * AGREEMENT) / len(line)
-        k = int(share.argmax()) if len(share) else -1
-        if k >= 0 and share[k] >= AGREEMENT and (same[k].any() or not line.any()):
-            member[i] = k
-            templates[k][~same[k]] = 0
-        else:
-            member[i] = len(templates)
-            templates = np.vstack([templates, line])
+        keys = [(k, line[part].tobytes()) for k, part in enumerate(parts)]
+        near = np.array(sorted({t for key in keys for t in by_part.get(key, ())}), np.int64)
+        if len(near):
+            apart = (lines[near] != line).sum(1)
+            stay = constant[near] & (lines[near] == line)
+            fits = (apart <= different) & (2 * stay.sum(1) > size) & stay[:, LEADING_TOKENS:].any(1)
+            if fits.any():
+                k = int(np.where(fits, apart, size + 1).argmin())
+                member[i], constant[near[k]] = near[k], stay[k]
+                continue
+        for key in keys:
+            by_part[key].append(i)
     return member
 
 
@@ -107,7 +127,8 @@ def _recurring(min_documents: int):
                 times = np.diff(np.append(first, hi - lo))
                 order = np.argsort(-times, kind="stable")
                 member = np.zeros(len(first), np.int64)
-                member[order] = _templates(np.stack([np.frombuffer(t["tokens"][lo + i], np.uint16) for i in first[order]]))
+                if len(first) > 1:
+                    member[order] = _templates(np.stack([np.frombuffer(t["tokens"][lo + i], np.uint16) for i in first[order]]))
                 template, doc = np.repeat(member, times), t["doc_id"][lo:hi]
                 for k in np.flatnonzero(np.bincount(template) >= min_documents):
                     own = np.flatnonzero(template == k)

@@ -87,6 +87,17 @@ def test_recurring_lines_go_but_for_the_first_document(spark):
     assert got[None].text and got[63].text == rows[-1][1]
 
 
+def test_different_lines_are_no_template(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(40):
+        own = [f"He went to {words(rng, 1)}{'x' * i}", " ".join(str(rng.randint(0, 999)) for _ in range(5)), f"Total {i} {i + 1} {i + 2} {i + 3}",
+               "It is said " + words(rng, 9), "It is said that " + " ".join(rng.choice("abcdefgh") * 3 for _ in range(8))]
+        rows.append((i, "\n".join([*own, "We use cookies to improve this site"]), "en", "a", 1))
+    got = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i].text == (text if i == 0 else text.rsplit("\n", 1)[0]) for i, text, *_ in rows)
+
+
 def test_schedule_stays_within_one_block():
     rng = random.Random(1)
     for _ in range(20):
