@@ -23,7 +23,6 @@ from citypicks.llm.ngram_join import whole_groups
 from citypicks.operators.sizing import materialize
 
 LEADING_TOKENS = 3
-MIN_TOKENS = 3
 # Percentage of tokens in which a line may differ from the first line of its template.
 DIFFERENT_PERCENT = 30
 
@@ -68,7 +67,7 @@ def _occurrences(min_documents: int):
             ids = batch.column("doc_id").to_numpy()
             for text, line, kind, cuts, tokens in _lines(batch.column("text")):
                 size = np.diff(cuts)
-                own = np.flatnonzero((kind > 0) & (size >= MIN_TOKENS))
+                own = np.flatnonzero(kind > 0)
                 doc = ids[text[own]]
                 order = np.lexsort((doc, line[own]))
                 own, doc = own[order], doc[order]
@@ -164,7 +163,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     least ``min_documents`` documents, and their number as n_dropped.
 
     The document with the smallest doc_id keeps a template's lines, so nothing is lost
-    altogether.  Lines of fewer than MIN_TOKENS tokens always stay.  Null texts stay null,
+    altogether.  Short lines count too, if they are equal; lines of numbers only always stay.  Null texts stay null,
     rows without doc_id stay as they are, and rows with equal doc_id count as one document.
     """
     columns = docs.drop("n_dropped", "dropped").columns

@@ -98,6 +98,13 @@ def test_different_lines_are_no_template(spark):
     assert all(got[i].text == (text if i == 0 else text.rsplit("\n", 1)[0]) for i, text, *_ in rows)
 
 
+def test_short_lines_recur_when_equal(spark):
+    rows = [(i, f"Read more\nSection {i}\n{i % 2}\n\n本サイトの全ての権利を保有します\nOwn {'x' * i}", "en", "a", 1) for i in range(30)]
+    got = {r.doc_id: r for r in drop_recurring_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == f"Section {i}\n{i % 2}\n\nOwn {'x' * i}" for i in range(1, 30))
+
+
 def test_schedule_stays_within_one_block():
     rng = random.Random(1)
     for _ in range(20):
