@@ -8,45 +8,42 @@ After any number of blocks, each source has had its share to less than one block
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Weights are parts of this many slots, after which the schedule repeats; so it also bounds the number of weighted sources.
-PERIOD = 1000
 OTHERS = "(others)"
 BUCKET_ROWS = 50_000
-
-
-def schedule(parts: dict[str, int]) -> list[str]:
-    """The source of each slot of one period, for sources with whole ``parts`` of it."""
-    period, done, order = sum(parts.values()), dict.fromkeys(parts, 0), []
-    for slot in range(period):
-        ready = [(-(-(done[s] + 1) * period // w), s) for s, w in parts.items() if done[s] * period // w <= slot and done[s] < w]
-        source = min(ready)[1]
-        done[source] += 1
-        order.append(source)
+# Schedules of up to this many blocks go to all tasks as they are.
+BROADCAST_BLOCKS = 1_000_000
+
+
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> list[tuple[str, int, int]]:
+    """(source, block, slot) for the given number of ``blocks`` of each source, slots rising."""
+    total = sum(weights.values())
+    whole = {s: max(1, round(w / total * 2**53)) for s, w in weights.items()}  # whole numbers keep times exact
+    period, slot, order = sum(whole.values()), 0, []
+    waiting, ready = [(0, s, 0) for s, n in sorted(blocks.items()) if n], []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * period // whole[source]), source, block))
+        _, source, block = heapq.heappop(ready)
+        order.append((source, block, slot))
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * period // whole[source], source, block + 1))
+        slot += 1
     return order
 
 
-def whole_parts(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole parts of ``period``, at least one each, by largest remainder."""
-    total, free = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: period - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
 def balanced_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:
-    """Target weights that favour small sources: text volume to a power below 1.
-
-    The largest sources get a weight each, up to half of PERIOD; all others share one.
-    """
+    """Target weights that favour small sources: each one's text volume to a power below 1."""
     sizes = docs.groupBy(F.coalesce("source", F.lit("")).alias("s")).agg(F.sum(_volume()).alias("n"))
-    top = {r.s: float(r.n) ** power for r in sizes.orderBy(F.desc("n"), "s").limit(PERIOD // 2).collect()}
-    rest = sizes.filter(~F.col("s").isin(*top)).agg(F.sum("n")).first()[0] if len(top) == PERIOD // 2 else None
-    return top | ({OTHERS: float(rest) ** power} if rest else {})
+    return {r.s: float(r.n) ** power for r in sizes.collect()}
 
 
 def _volume():
@@ -64,17 +61,21 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_chars: int = 6
     """
     columns = docs.drop("mixed_source", "slot", "place").columns
     weights = {s: w for s, w in weights.items() if w > 0} or {OTHERS: 1.0}
-    weights.setdefault(OTHERS, min(weights.values()))
-    parts = whole_parts(weights)
-    slots: dict[str, list[int]] = {s: [] for s in parts}
-    for slot, source in enumerate(schedule(parts)):
-        slots[source].append(slot)
-    table = F.create_map(*[x for s, own in slots.items() for x in (F.lit(s), F.lit(own))])
-
     named = F.coalesce("source", F.lit(""))
+    volumes, n_rows, others = {}, 0, False
+    for r in docs.groupBy(named.alias("s")).agg(F.sum(_volume()).alias("volume"), F.count("*").alias("n")).toLocalIterator():
+        source = r.s if r.s in weights else OTHERS
+        volumes[source], n_rows, others = volumes.get(source, 0) + r.volume, n_rows + r.n, others or r.s not in weights
+    if others:
+        weights.setdefault(OTHERS, min(weights.values()))
+    order = schedule(weights, {s: -(-v // block_chars) for s, v in volumes.items()})
+    table = [pa.array(c, t) for c, t in zip(list(zip(*order)) or [[]] * 3, [pa.string(), pa.int64(), pa.int64()])]
+    slots = docs.sparkSession.createDataFrame(pa.table(table, names=["mixed_source", "_block", "slot"]))
+
     ticket = F.xxhash64("doc_id", F.lit(17))
-    buckets = max(1, docs.count() // BUCKET_ROWS)
-    rows = (docs.select(*columns).withColumn("mixed_source", F.when(named.isin(*parts), named).otherwise(OTHERS))
+    buckets = max(1, n_rows // BUCKET_ROWS)
+    mixed_source = F.when(named.isin(*weights), named).otherwise(OTHERS) if others else named
+    rows = (docs.select(*columns).withColumn("mixed_source", mixed_source)
             .withColumn("_size", _volume()).withColumn("_ticket", ticket).withColumn("_bucket", F.pmod("_ticket", F.lit(buckets))))
     # Running volume of a source in two steps, so that no source has to pass through one task.
     before = (rows.groupBy("mixed_source", "_bucket").agg(F.sum("_size").alias("_sum"))
@@ -82,6 +83,6 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_chars: int = 6
     inside = Window.partitionBy("mixed_source", "_bucket").orderBy("_ticket", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     placed = (rows.join(before, ["mixed_source", "_bucket"])
               .withColumn("place", F.col("_before") + F.sum("_size").over(inside) - F.col("_size")))
-    block, own = F.floor(F.col("place") / block_chars), table[F.col("mixed_source")]
-    slot = F.floor(block / F.size(own)) * PERIOD + F.get(own, F.pmod(block, F.size(own)).cast("int"))
-    return placed.withColumn("slot", slot.cast("long")).select(*columns, "mixed_source", "slot", "place")
+    placed = placed.withColumn("_block", F.floor(F.col("place") / block_chars))
+    return (placed.join(F.broadcast(slots) if len(order) <= BROADCAST_BLOCKS else slots, ["mixed_source", "_block"])
+            .select(*columns, "mixed_source", "slot", "place"))

@@ -107,14 +107,24 @@ def test_short_lines_recur_when_equal(spark):
 
 def test_schedule_stays_within_one_block():
     rng = random.Random(1)
-    for _ in range(20):
-        weights = {str(i): rng.random() ** 4 + 1e-6 for i in range(rng.randint(1, 40))}
-        parts = mixing.whole_parts(weights, 200)
-        assert sum(parts.values()) == 200
-        done = Counter()
-        for t, source in enumerate(mixing.schedule(parts), 1):
+    cases = [{str(i): rng.random() ** 4 + 1e-6 for i in range(rng.randint(1, 40))} for _ in range(20)]
+    cases += [{"a": 1 / 3} | {str(i): 2 / 3 / n for i in range(n)} for n in (20, 500, 2000)]
+    for weights in cases:
+        total, done = sum(weights.values()), Counter()
+        order = mixing.schedule(weights, {s: int(3000 * w / total) + 2 for s, w in weights.items()})
+        for t, (source, block, slot) in enumerate(order[:3000], 1):
+            assert (block, slot) == (done[source], t - 1)
             done[source] += 1
-            assert all(abs(done[s] - t * w / 200) < 1 for s, w in parts.items())
+            if t % 50 == 0:
+                assert all(abs(done[s] - t * w / total) < 1 + 1e-9 for s, w in weights.items())
+
+
+def test_every_source_has_its_weight(spark):
+    docs = spark.createDataFrame([(i, "x" * 99, "en", f"site {i % 700}", 99) for i in range(2100)], SCHEMA)
+    weights = mixing.balanced_weights(docs)
+    assert len(weights) == 700 and len(set(weights.values())) == 1
+    got = mixing.mix_sources(docs, weights, block_chars=100).orderBy("slot", "place").collect()
+    assert all(len({r.source for r in got[k: k + 700]}) == 700 for k in (0, 700, 1400))
 
 
 def test_mixed_order(spark):
