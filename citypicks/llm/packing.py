@@ -19,6 +19,8 @@ from citypicks.operators.sizing import materialize
 SEPARATOR_ID = 0
 # Documents are packed in random groups of about this many pieces; a group leaves at most a few sequences underfull.
 GROUP_PIECES = 20_000
+# Where documents have an order, only so many neighbouring pieces are packed together, so that sequences keep to it.
+RUN_PIECES = 2_000
 # Underfull sequences of a group that the exchange search looks at in a round.
 SEARCHED_BINS = 64
 # How byte-level vocabularies of this kind split a text before they merge bytes.
@@ -62,22 +64,24 @@ class FastTokenizer:
         return np.array(ids, "<u4").tobytes()
 
 
-def _pieces(tokenizer_file: str, capacity: int, keep_ids: bool):
+def _pieces(tokenizer_file: str, capacity: int, keep_ids: bool, order: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = FastTokenizer(tokenizer_file)
         for batch in batches:
-            rows, ids = [], []
-            for row, doc, text in zip(batch.column("row_id").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text")):
+            rows, ids, origin = [], [], []
+            for number, (row, doc, text) in enumerate(zip(batch.column("row_id").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text"))):
                 data = tokenizer.encode(text.as_py() or "") + SEPARATOR_ID.to_bytes(4, "little")
                 total = len(data) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     own = data[4 * a: 4 * b]
                     rows.append((row, doc, piece, a, b - a, zlib.crc32(own)))
+                    origin.append(number)
                     if keep_ids:
                         ids.append(np.frombuffer(own, "<i4"))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int64(), pa.int32(), *[pa.int64()] * 3])]
-            names = ["row_id", "doc_id", "piece", "start", "length", "ids_crc32"]
+            columns += [batch.column(c).take(pa.array(origin, pa.int64())) for c in order]
+            names = ["row_id", "doc_id", "piece", "start", "length", "ids_crc32", *order]
             if keep_ids and rows:
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids)))
@@ -154,37 +158,51 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     return [b for b in bins if b]
 
 
-def _pack(capacity: int):
+def _pack(capacity: int, order: tuple[str, ...]):
     def run(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["row_id", "piece"], ignore_index=True)
+        pieces = pieces.sort_values([*order, "row_id", "piece"], ignore_index=True)
         lengths = pieces["length"].tolist()
-        sequence, offset = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
-        for number, items in enumerate(improve(best_fit(lengths, capacity), lengths, capacity)):
-            at = 0
-            for i in items:
-                sequence[i], offset[i] = number, at
-                at += lengths[i]
-        return pieces.assign(sequence_id=pieces["part"] * 2**32 + sequence, offset=offset).drop(columns="part")
+        sequence, offset, number = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64), 0
+        runs = max(1, round(len(pieces) / RUN_PIECES)) if order else 1
+        for own in np.array_split(np.arange(len(pieces)), runs):
+            first, sizes = int(own[0]), lengths[own[0]: own[-1] + 1]
+            bins = improve(best_fit(sizes, capacity), sizes, capacity)
+            if order:
+                bins = sorted((sorted(items) for items in bins), key=lambda items: sum(items) / len(items))
+            for items in bins:
+                at = 0
+                for i in items:
+                    sequence[first + i], offset[first + i] = number, at
+                    at += sizes[i]
+                number += 1
+        return pieces.assign(sequence_id=pieces["part"] * 2**32 + sequence, offset=offset).drop(columns=["part", *order])
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, keep_ids: bool = False, order: tuple[str, ...] = ()) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and place every document in a sequence of at most ``capacity`` tokens.
 
     A document is its ids and a closing SEPARATOR_ID.  Only longer ones are cut, into
     full pieces after a first one that takes the rest.  Returns one row per piece:
     doc_id, piece (from 0), start (ids of the document before it), length, ids_crc32
     (of its ids as little-endian unsigned 32-bit integers), sequence_id and offset;
-    with ``keep_ids`` also the ids.  A sequence's pieces lie side by side from 0.
+    with ``keep_ids`` also the ids.  A sequence's pieces lie side by side from 0.  If
+    columns of whole numbers are given as ``order``, sequences are made of documents near each other in
+    that order, and sequence_id rises along it.
 
     Null and empty texts are a closing id alone.  Repeated rows are placed each; no
     rows give no sequences.  The tokenizer file must exist on every executor.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = materialize(rows.mapInArrow(_pieces(tokenizer_file, capacity, keep_ids), _PIECE + (", ids array<int>" if keep_ids else "")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       *(F.col(c).cast("long").alias(c) for c in order))
+    known = _PIECE + "".join(f", {c} long" for c in order)
+    pieces = materialize(rows.mapInArrow(_pieces(tokenizer_file, capacity, keep_ids, order), known + (", ids array<int>" if keep_ids else "")))
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    placed = (pieces.drop("ids").withColumn("part", F.pmod(F.xxhash64("row_id", "piece"), F.lit(groups)))
-              .groupBy("part").applyInPandas(_pack(capacity), _PIECE + ", sequence_id long, offset long"))
+    if order:
+        dealt = pieces.drop("ids").repartitionByRange(groups, *order).withColumn("part", F.spark_partition_id().cast("long"))
+    else:
+        dealt = pieces.drop("ids").withColumn("part", F.pmod(F.xxhash64("row_id", "piece"), F.lit(groups)))
+    placed = (dealt.groupBy("part").applyInPandas(_pack(capacity, order), _PIECE + ", sequence_id long, offset long"))
     if keep_ids:
         placed = placed.join(pieces.select("row_id", "piece", "ids"), ["row_id", "piece"])
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *(["ids"] if keep_ids else []))

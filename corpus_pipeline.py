@@ -37,14 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in files that follow one another in the mixed order."""
+    """All documents with slot and place, which give the mixed order."""
     mixed = mixing.mix_sources(docs, mixing.balanced_weights(docs))
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns)
+    return mixed.drop("mixed_source")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, each piece with its sequence and offset."""
-    return packing.pack_documents(docs, queries.tokenizer_file(), keep_ids=True)
+    """Token ids of all documents, each piece with its sequence and offset; sequences follow the mixed order."""
+    return packing.pack_documents(docs, queries.tokenizer_file(), keep_ids=True, order=("slot", "place"))
 
 
 STAGES = [

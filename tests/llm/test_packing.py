@@ -66,6 +66,16 @@ def test_round_trip(spark):
         assert at <= 64
 
 
+@pytest.mark.skipif(not os.path.exists(FILE), reason="needs the vocabulary file")
+def test_sequences_follow_the_order(spark):
+    rng = random.Random(7)
+    rows = [(i, "word " * rng.randint(1, 60), i // 10, i % 10) for i in range(9000)]
+    mixed = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string, slot long, place long").repartition(6)
+    got = pack_documents(mixed, FILE, capacity=64, order=("slot", "place")).orderBy("sequence_id", "offset").collect()
+    assert sorted(r.doc_id for r in got) == list(range(9000))
+    assert all(abs(r.doc_id - k) < 3000 for k, r in enumerate(got))
+
+
 @pytest.mark.skipif(not os.path.exists(FILE), reason="needs the vocabulary file")
 def test_no_rows(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).collect() == []
