@@ -31,6 +31,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_result(df: DataFrame) -> DataFrame:
+    """``materialize`` for a result that outlives the ``temporary_tables`` block it is made in."""
+    token = _stored.set(None)
+    try:
+        return materialize(df)
+    finally:
+        _stored.reset(token)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``materialize`` stores within the block when it ends."""
