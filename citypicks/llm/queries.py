@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypicks.llm import chat, curves, mixing, multi_index, ngram_join, packing, pii, repeats, templates, toxicity
+from citypicks.llm import chat, curves, importance, language, mixing, multi_index, ngram_join, packing, pii, repeats, templates, toxicity
 from citypicks.sources.lake import input_path
 
 
@@ -82,3 +82,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(_read(spark, folder, "documents", "doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name theirs."""
+    docs = _read(spark, folder, "documents", "doc_id", "text", "lang")
+    found = language.detect_language(docs, docs.filter(~_held_out()))
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
+
+
+def documents_like_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth part drawn by it."""
+    return importance.resample(_read(spark, folder, "documents", "doc_id", "text"), _read(spark, folder, "benchmark", "text"))
