@@ -40,7 +40,7 @@ def latin_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def _count_words(least_letters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in text_chunks(batch.column("text"), 1 << 22):
+            for _, data, bounds in text_chunks(batch.column("text")):
                 data = lower_ascii(data)
                 starts, ends, _, letters = latin_words(data, bounds)
                 long = letters >= least_letters
