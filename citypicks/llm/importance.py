@@ -22,7 +22,7 @@ from citypicks.llm.checksums import followed_by, joined, span_checksums
 from citypicks.operators.sizing import materialize, materialize_result, temporary_tables
 
 BUCKETS, RUN_WORDS = 10_000, 3
-DIGIT_BITS, BLOCK_BITS = 10, 14
+DIGIT_BITS, BLOCK_BITS = 9, 13
 
 # Words are runs of digits, letters a-z and everything beyond ASCII.
 _BETWEEN_WORDS = np.ones(256, bool)
@@ -121,11 +121,10 @@ def _counting_pass(rows: DataFrame, digit: Column, first: np.ndarray) -> DataFra
     before = Window.partitionBy("_digit").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     base = F.element_at(F.array(*[F.lit(int(x)) for x in first]).cast("array<long>"), F.col("_digit") + 1)
     starts = (rows.groupBy("_digit", "_block").agg(F.count("*").alias("n"))
-              .select("_block", "_digit", (base + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("start"))
-              .groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("_digit", "start"))).alias("_starts")))
+              .select("_block", "_digit", (base + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("_start")))
     within = Window.partitionBy("_block", "_digit").orderBy("place")
-    return (rows.join(starts, "_block").withColumn("place", F.element_at("_starts", F.col("_digit")) + F.row_number().over(within) - 1)
-            .drop("_block", "_digit", "_starts"))
+    return (rows.withColumn("place", F.row_number().over(within)).join(starts, ["_block", "_digit"])
+            .withColumn("place", F.col("_start") + F.col("place") - 1).drop("_block", "_digit", "_start"))
 
 
 def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words: int = 20, seed: int = 42) -> DataFrame:
