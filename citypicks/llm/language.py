@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypicks.llm.arrays import text_chunks
+from citypicks.llm.arrays import slices, text_chunks
 from citypicks.operators.sizing import materialize, materialize_result, temporary_tables
 
 ORDER = 4
@@ -58,7 +58,7 @@ def _characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each run of ORDER characters occurs in the texts of each language."""
-    for batch in batches:
+    for batch in slices(batches):
         lang = batch.column("lang").dictionary_encode()
         of_text, names = lang.indices.to_numpy(), lang.dictionary.to_pylist()
         for first, data, bounds in text_chunks(batch.column("text")):
@@ -162,7 +162,7 @@ def _learn(examples: DataFrame) -> CharacterModels | None:
 def _judge(models):
     """The two best languages of every text, in bits a character, and its number of characters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             best, letters = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             bits = np.zeros((batch.num_rows, 2))
             for first, data, bounds in text_chunks(batch.column("text")):

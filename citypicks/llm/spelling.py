@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypicks.llm.arrays import lower_ascii, mix, span_hashes, text_chunks, word_spans
+from citypicks.llm.arrays import lower_ascii, mix, slices, span_hashes, text_chunks, word_spans
 from citypicks.operators.sizing import materialize, materialize_result, temporary_tables
 
 # Cells of 64 bits that all filters have together (32 MB), and the length from which words share one.
@@ -39,7 +39,7 @@ def latin_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _count_words(least_letters: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for _, data, bounds in text_chunks(batch.column("text")):
                 data = lower_ascii(data)
                 starts, ends, _, letters = latin_words(data, bounds)
