@@ -105,10 +105,10 @@ def day_name(d: Column | str, names: Sequence[str] = preset.DAY_NAMES) -> Column
 
 
 def split_labels(c: Column | str) -> Column:
-    """Comma-separated place labels to a clean list: each part stripped, quotes
-    removed, lower-cased; empty parts dropped, order and repeats kept."""
+    """Comma-separated place labels to a clean list: each part without quotes, then
+    stripped and lower-cased; empty parts dropped, order and repeats kept."""
     parts = F.split(_col(c), ",", -1)
-    cleaned = F.transform(parts, lambda p: F.lower(F.replace(strip_ws(p), F.lit('"'), F.lit(""))))
+    cleaned = F.transform(parts, lambda p: F.lower(strip_ws(F.replace(p, F.lit('"'), F.lit("")))))
     return F.filter(cleaned, lambda p: p != "")
 
 
@@ -163,6 +163,20 @@ def maps_url(lat: Column | str, lon: Column | str, prefix: str = preset.MAPS_URL
     return F.concat(F.lit(prefix), F.format_string("%.7f", _col(lat)), F.lit(","), F.format_string("%.7f", _col(lon)))
 
 
+def great_circle_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str,
+                   radius: float = preset.EARTH_RADIUS_M) -> Column:
+    """Distance in metres along a sphere; exact to nanometres for near, far and opposite points alike."""
+    a, b, turn = F.radians(_col(lat1)), F.radians(_col(lat2)), F.radians(_col(lon2) - _col(lon1))
+    aside = F.cos(b) * F.sin(turn)
+    along = F.cos(a) * F.sin(b) - F.sin(a) * F.cos(b) * F.cos(turn)
+    return radius * F.atan2(F.sqrt(aside * aside + along * along), F.sin(a) * F.sin(b) + F.cos(a) * F.cos(b) * F.cos(turn))
+
+
+def on_map(lat: Column | str, lon: Column | str) -> Column:
+    """Whether coordinates are valid degrees."""
+    return _col(lat).between(-90, 90) & _col(lon).between(-180, 180)
+
+
 def place_label(nama_tempat: Column | str, kategori: Column | str) -> Column:
     """Display label 'name (category)'."""
     return F.concat(_col(nama_tempat), F.lit(" ("), _col(kategori), F.lit(")"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from citypicks import preset, schemas
 from citypicks.functions import columns as C
-from citypicks.operators import cleaning, context, ranking, reports, serving
+from citypicks.operators import cleaning, context, nearest, ranking, reports, serving
 from citypicks.operators import weather as W
 from citypicks.operators.asof import first_per_key_in_slices
 from citypicks.operators.sizing import materialize
@@ -477,3 +477,13 @@ def place_exposure(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SE
     gold = gold_inputs(spark, root)
     shown = serve_requests_in_context(spark, root, seed, static=lookup_tables(spark, root, seed, gold), keep=("session_id",))
     return reports.place_exposure(shown, gold[1])
+
+
+def indoor_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every outdoor place the nearest indoor one, for the advice to go indoors when it rains.
+
+    Columns: kategori, nama_tempat, lat, lon, indoor_kategori, indoor_nama_tempat, indoor_lat, indoor_lon, distance_m.
+    """
+    places, indoor = score_places(spark, root).drop("score"), F.col("kategori").isin(preset.INDOOR_CATEGORIES)
+    found = nearest.nearest(places.where(~indoor), places.where(indoor), into="indoor")
+    return found.select(*ranking.PLACE_KEY, *[F.col(f"indoor.{c}").alias(f"indoor_{c}") for c in ranking.PLACE_KEY], "distance_m")

@@ -41,7 +41,7 @@ rules_typed AS (
          TRY_CAST(round(TRY_CAST(regexp_replace(end_hour, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS DECIMAL(38,18))) AS INTEGER) AS end_hour,
          phase_name, status_kampus, status_sosial, rekomendasi_prioritas,
          coalesce(list_filter(list_transform(string_split(rekomendasi_prioritas, ','),
-             lambda x: lower(replace(regexp_replace(x, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g'), '"', ''))),
+             lambda x: lower(regexp_replace(replace(x, '"', ''), '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g'))),
              lambda x: x <> ''), []::VARCHAR[]) AS labels
   FROM time_rules),
 rule_categories AS (

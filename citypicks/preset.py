@@ -93,3 +93,4 @@ SHOWN_PER_REQUEST = 5
 DEFAULT_SEED = 42
 
 MAPS_URL_PREFIX = "https://www.google.com/maps?q="
+EARTH_RADIUS_M = 6_371_000.0

@@ -111,6 +111,8 @@ def test_split_labels_and_categories(spark):
     row = df.select(C.split_labels("v").alias("l")).select("l", C.label_categories("l").alias("c")).first()
     assert row["l"] == ["cafe", "restoran", "tempat ibadah", "jogging track"]
     assert row["c"] == ["cafe", "coffee_shop", "fast_food", "food_court", "mosque", "place_of_worship", "restaurant"]
+    spaced = spark.createDataFrame([('" Tempat Ibadah"," ",""',)], "v string").select(C.split_labels("v")).first()
+    assert spaced[0] == ["tempat ibadah"]
 
 
 def test_tie_key_matches_md5_of_the_documented_text(spark):
