@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citypicks.llm.components import settled
+from citypicks.operators.components import settled
 from citypicks.llm.vectors import matrix, usable
 
 CURVES, DIMENSIONS, BITS = 4, 4, 12

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypicks.llm.components import connected_components, settled
+from citypicks.operators.components import connected_components, settled
 from citypicks.llm.vectors import matrix, usable
 
 # Vectors the codebooks are fitted on; all vectors are indexed.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypicks.llm.arrays import mix, pack_texts, shingle_sets, signed, slices, unpack_texts
-from citypicks.llm.components import connected_components, settled
+from citypicks.operators.components import connected_components, settled
 from citypicks.operators.sizing import materialize
 
 # Rarity comes from counts in this many hash cells: a table of fixed size, whatever the corpus.
