@@ -56,14 +56,15 @@ def clean_survey(lines: DataFrame, archetypes=preset.ARCHETYPES, null_tokens=pre
 
 
 def clean_places(elements: DataFrame, category_tags=preset.CATEGORY_TAGS,
-                 default_category: str = preset.DEFAULT_CATEGORY, zero_is_missing: bool = True) -> DataFrame:
+                 default_category: str = preset.DEFAULT_CATEGORY, zero_is_missing: bool = True,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Map elements to silver ``locations``: named, located places with one category.
 
     Keeps elements whose ``name`` tag is present and not empty (text unchanged).
     The category is the first non-empty tag among ``category_tags``.  Each
     coordinate falls back to the element's centre; with ``zero_is_missing`` a
     coordinate of 0 counts as missing.  Repeated elements are kept: they raise
-    the place's score.  Columns: nama_tempat, kategori, lat, lon.
+    the place's score.  Columns: [keep...], nama_tempat, kategori, lat, lon.
     """
     def coord(own: str, centre: str):
         a, b = F.col(own), F.col(f"center.{own}")
@@ -74,7 +75,7 @@ def clean_places(elements: DataFrame, category_tags=preset.CATEGORY_TAGS,
     name = F.try_element_at("tags", F.lit("name"))
     kategori = F.coalesce(*[C.tag_value("tags", k) for k in category_tags], F.lit(default_category))
     return (elements.where(F.col("tags").isNotNull() & name.isNotNull() & (name != ""))
-            .select(name.alias("nama_tempat"), kategori.alias("kategori"),
+            .select(*keep, name.alias("nama_tempat"), kategori.alias("kategori"),
                     coord("lat", "lat").alias("lat"), coord("lon", "lon").alias("lon"))
             .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypicks import preset
+from citypicks.functions import columns as C
 from citypicks.operators.sizing import materialize
 
 PLACE = ["kategori", "nama_tempat", "lat", "lon"]
@@ -122,3 +123,52 @@ def place_exposure(shown: DataFrame, places: DataFrame) -> DataFrame:
               .groupBy(*PLACE).agg(F.sum("hero").alias("hero_shows"), F.sum("alternative").alias("alternative_shows"),
                                    F.count(F.lit(1)).alias("sessions")))
     return places.select(*PLACE).join(counts, PLACE, "left").fillna(0, ["hero_shows", "alternative_shows", "sessions"])
+
+
+def recommendation_gaps(grid: DataFrame, features: DataFrame, places: DataFrame, gold: DataFrame, requests: DataFrame,
+                        archetypes=preset.ARCHETYPES, default: str = preset.DEFAULT_SELECTION) -> DataFrame:
+    """Hours of the week in which an archetype gets no recommendations, why, and how many requests asked for it then.
+
+    ``grid`` is the week grid, ``features`` the surveyed archetypes, ``places`` all cleaned places, ``gold`` the recommendable
+    ones; ``requests`` are distinct with day_category, local_hour and archetype.
+    Columns: day_category, hour, archetype, reason, requests.
+    """
+    every = sorted({c for _, _, liked in archetypes for c in liked})
+    # Three lists no longer than the configured vocabulary.
+    surveyed = features.agg(F.collect_set("archetype")).scalar()
+    placed = places.where(F.col("kategori").isin(every)).agg(F.collect_set("kategori")).scalar()
+    recommended = gold.where(F.col("kategori").isin(every)).agg(F.collect_set("kategori")).scalar()
+    any_place = gold.agg(F.count(F.lit(1)) > 0).scalar()
+    segments = F.array(*[F.struct(F.lit(name).alias("archetype"), F.array(*map(F.lit, liked)).alias("_liked")) for name, _, liked in archetypes])
+    cells = grid.select("day_category", "hour", "matching", "categories", F.inline(segments)).withColumn("_open", F.array_intersect("categories", "_liked"))
+    known = F.array_contains(surveyed, F.col("archetype"))
+    reason = (F.when(~known, F.when(~any_place, "no place"))
+              .when(F.arrays_overlap("_open", recommended), None)
+              .when(F.col("matching") == 0, "no rule").when(F.size("_open") == 0, "closed")
+              .when(~F.arrays_overlap("_open", placed), "no place").otherwise("low score"))
+    asked = (requests.groupBy("day_category", F.col("local_hour").alias("hour"), F.coalesce("archetype", F.lit(default)).alias("archetype"))
+             .agg(F.count(F.lit(1)).alias("requests")))
+    return (cells.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .join(asked, ["day_category", "hour", "archetype"], "left")
+            .select("day_category", "hour", "archetype", "reason", F.coalesce("requests", F.lit(0)).cast("long").alias("requests")))
+
+
+def survey_affinities(survey: DataFrame, archetypes=preset.ARCHETYPES, dictionary=preset.LABEL_DICTIONARY) -> DataFrame:
+    """Which place categories the survey's answers link to each archetype, next to the preset ones.
+
+    An answer names the label that it begins with.  ``share`` is the part of the archetype's answers that give the category,
+    ``lift`` compares it with all answers.  Columns: archetype, kategori, preset, answers, share, lift.
+    """
+    labels = "|".join(sorted(dictionary, key=len, reverse=True))
+    label = F.regexp_extract(F.lower(C.strip_ws("habitat")), rf"\A({labels})(?![\p{{L}}\p{{N}}])", 1)
+    answers = survey.where(F.col("habitat").isNotNull()).groupBy("archetype", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    answers = materialize(answers.select("archetype", "n", C.label_categories(F.array("label"), dictionary).alias("categories")))
+    totals = answers.groupBy("archetype").agg(F.sum("n").alias("_total"))
+    given = answers.select("archetype", "n", F.explode("categories").alias("kategori"))
+    overall = given.groupBy("kategori").agg((F.sum("n") / answers.agg(F.sum("n")).scalar()).alias("_overall"))
+    liked = answers.sparkSession.createDataFrame([(a, c, True) for a, _, own in archetypes for c in own], "archetype string, kategori string, preset boolean")
+    counts = given.groupBy("archetype", "kategori").agg(F.sum("n").alias("answers"))
+    pairs = counts.join(liked, ["archetype", "kategori"], "full").join(totals, "archetype", "left").join(overall, "kategori", "left")
+    named = F.coalesce("answers", F.lit(0)).cast("long")
+    return pairs.select("archetype", "kategori", F.coalesce("preset", F.lit(False)).alias("preset"), named.alias("answers"),
+                        (named / F.col("_total")).alias("share"), (named / F.col("_total") / F.col("_overall")).alias("lift"))

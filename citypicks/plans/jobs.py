@@ -487,3 +487,27 @@ def indoor_alternatives(spark: SparkSession, root: str) -> DataFrame:
     places, indoor = score_places(spark, root).drop("score"), F.col("kategori").isin(preset.INDOOR_CATEGORIES)
     found = nearest.nearest(places.where(~indoor), places.where(indoor), into="indoor")
     return found.select(*ranking.PLACE_KEY, *[F.col(f"indoor.{c}").alias(f"indoor_{c}") for c in ranking.PLACE_KEY], "distance_m")
+
+
+def rain_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When it rained and for how long, to judge how long rain advice should hold."""
+    return W.rain_spells(inputs.weather_readings(spark, root))
+
+
+def advice_as_shown(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that were shown the wrong rain advice, and why."""
+    return W.advice_as_shown(_distinct_requests(spark, root, "requested_at"), inputs.weather_readings(spark, root))
+
+
+def recommendation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """When in the week an archetype gets no recommendations, why, and how many requests that affects."""
+    places = materialize(silver_places(spark, root))
+    features, gold = materialize(ranking.gold_features(silver_survey(spark, root))), materialize(ranking.gold_locations(places))
+    local = context.local_time(_distinct_requests(spark, root, "archetype", F.col("requested_at").alias("ts")))
+    return reports.recommendation_gaps(context.rule_grid(silver_rules(spark, root)), features, places, gold,
+                                       context.apply_holidays(local, silver_holidays(spark, root)))
+
+
+def survey_affinities(spark: SparkSession, root: str) -> DataFrame:
+    """Place categories that the survey's own answers link to each archetype, next to the preset ones."""
+    return reports.survey_affinities(silver_survey(spark, root))
