@@ -1,6 +1,6 @@
 """Command line: run a refresh cycle or any job over a folder of input tables.
 
-    python -m citypicks refresh INPUT LAKE [--instant 2026-01-06T10:00:00Z] [--seed 42]
+    python -m citypicks refresh INPUT LAKE [--instant 2026-01-06T10:00:00Z] [--seed 42] [--extracts DIR] [--keep-versions N]
     python -m citypicks job NAME INPUT OUTPUT [--instant ...] [--seed ...]
 
 ``job`` writes the job's rows as Parquet to OUTPUT (which must not exist).
@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from datetime import datetime, timezone
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -40,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     ref = sub.add_parser("refresh", help="run one refresh cycle into a lake")
     ref.add_argument("input")
     ref.add_argument("lake")
+    ref.add_argument("--extracts", help="folder where fresh survey and map extracts arrive (default: INPUT)")
+    ref.add_argument("--keep-versions", type=int, help="remove older versions that this run wrote")
     one = sub.add_parser("job", help="run one job and write its rows as Parquet")
     one.add_argument("name")
     one.add_argument("input")
@@ -49,17 +50,14 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
 
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    args.instant = args.instant or (now if args.command == "refresh" else jobs.DEFAULT_INSTANT)
-
     spark = _session()
     if args.command == "refresh":
-        report = cycle.run_cycle(spark, args.input, args.lake, args.instant, args.seed)
+        report = cycle.run_cycle(spark, args.input, args.lake, args.instant, args.seed, args.extracts, args.keep_versions)
         print(f"published={report.published} rows={report.rows} lake={report.lake_root}")
         return 0
     fn = _job(args.name)
     params = inspect.signature(fn).parameters
-    kwargs = {k: v for k, v in (("instant", args.instant), ("seed", args.seed)) if k in params}
+    kwargs = {k: v for k, v in (("instant", args.instant or jobs.DEFAULT_INSTANT), ("seed", args.seed)) if k in params}
     fn(spark, args.input, **kwargs).write.parquet(args.output)
     return 0
 

@@ -13,18 +13,24 @@ from citypicks.operators.sizing import materialize
 from citypicks.sources.weather import parse_weather_payloads, payload_fields, weather_triple
 
 
+def latest_reading(readings: DataFrame, instant) -> DataFrame:
+    """One row with ``last``: time (in microseconds) and id of the latest reading fetched at or before ``instant``, or null."""
+    at = F.struct(F.unix_micros("fetched_at").alias("t"), F.col("reading_id").alias("id"))
+    return readings.where(F.col("fetched_at") <= instant_literal(instant)).agg(F.max(at).alias("last"))
+
+
 def weather_snapshot(readings: DataFrame, instant, default=preset.INGEST_WEATHER_DEFAULT) -> DataFrame:
     """Exactly one row (main, temp, description): the reading with the greatest
     (fetched_at, reading_id) at or before ``instant``, parsed; the whole
     default reading when it is unusable or there is none.
 
-    The time filter reaches the Parquet scan and the pick is a two-phase
-    aggregate, so only one payload is ever parsed.
+    The pick reads two narrow columns of the past; the payload is read for that one reading only.
     """
-    chosen = (readings.where(F.col("fetched_at") <= instant_literal(instant))
-              .agg(F.max_by(F.struct("http_status", "payload"), F.struct("fetched_at", "reading_id")).alias("c")))
+    last = latest_reading(readings, instant).first()["last"]
+    chosen = readings.where((F.col("fetched_at") == instant_literal(last.t)) & (F.col("reading_id") == last.id) if last else F.lit(False))
     f = payload_fields(F.col("c.http_status"), F.col("c.payload"))
-    return chosen.select(*weather_triple(f["usable"], f["main"], f["temp"], f["description"], default))
+    return chosen.agg(F.first(F.struct("http_status", "payload")).alias("c")).select(
+        *weather_triple(f["usable"], f["main"], f["temp"], f["description"], default))
 
 
 def readings_for(readings: DataFrame, since) -> DataFrame:

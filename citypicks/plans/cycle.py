@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,15 +84,16 @@ def _extract(spark: SparkSession, folder: str, lake_root: str, name: str, landed
     return found if found is not None else spark.createDataFrame([], schema)
 
 
-def run_cycle(spark: SparkSession, root: str, lake_root: str, instant=DEFAULT_INSTANT,
+def run_cycle(spark: SparkSession, root: str, lake_root: str, instant=None,
               seed: int = preset.DEFAULT_SEED, extracts: str | None = None, keep_versions: int | None = None) -> CycleReport:
     """Run one cycle over the inputs in ``root`` into ``lake_root``; write errors raise.
 
+    ``instant`` is the moment to recommend for (default: now).
     ``extracts`` is the folder where fresh survey and map extracts arrive (default: ``root``);
     when one is missing, its last landed copy is used.  With ``keep_versions``, older
     versions that this run wrote are removed at the end.
     """
-    extracts = extracts or root
+    instant, extracts = instant or datetime.now(timezone.utc), extracts or root
     lines = _extract(spark, extracts, lake_root, "survey_lines", "survey_exports", schemas.SURVEY_LINES, S.land_bronze, S.landed_lines)
     elements = _extract(spark, extracts, lake_root, "osm_elements", "osm_elements", schemas.OSM_ELEMENTS)
     readings = _land(spark, lake.input_path(root, "weather_readings"), lake_root, "weather_readings", inputs.weather_readings(spark, root))

@@ -314,7 +314,8 @@ def _contexts_with_recs(ctx: DataFrame, spark: SparkSession, root: str, seed: in
 def half_hour_ticks(readings: DataFrame, start=None, end=None) -> DataFrame:
     """Every whole or half hour UTC in [start, end] (default: first and last fetched_at).  Column: tick."""
     step = 1_800_000_000
-    bounds = readings.agg(F.min("fetched_at").alias("a"), F.max("fetched_at").alias("b"))
+    bounds = (readings.agg(F.min("fetched_at").alias("a"), F.max("fetched_at").alias("b")) if start is None or end is None
+              else readings.sparkSession.range(1))
     a = context.instant_literal(start) if start is not None else F.col("a")
     b = context.instant_literal(end) if end is not None else F.col("b")
     am, bm = F.unix_micros(a), F.unix_micros(b)

@@ -18,6 +18,8 @@ TICK_DATE = "tick_date"
 REQUEST_DATE = "requested_date"
 _DAY_MICROS = 86_400_000_000
 
+# Fetch times of a batch's readings, in microseconds.
+BOUNDS = "first bigint, last bigint"
 TICK_SCHEMA = T.StructType([T.StructField("tick", T.TimestampType()), *schemas.RECOMMENDATIONS.fields])
 
 
@@ -25,6 +27,10 @@ def _raw_sink(sink: str) -> str:
     return f"{sink.rstrip('/')}/readings"
 
 
+def _bounds_sink(sink: str) -> str:
+    return f"{sink.rstrip('/')}/bounds"
+
+
 def _ticks_sink(sink: str) -> str:
     return f"{sink.rstrip('/')}/ticks"
 
@@ -54,18 +60,23 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.WEATHER_READINGS.fields)
         stored = stored_rows(spark, raw_sink, f"{fields}, {FETCH_DATE} date")
         everything = stored.where(F.col(BATCH) <= batch_id).drop(FETCH_DATE, BATCH)
-        batch_min = batch.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
-        first_seen, last_seen = everything.agg(F.min(F.unix_micros("fetched_at")),
-                                               F.max(F.unix_micros("fetched_at"))).first()
-        if batch_min is None or last_seen is None:
+        batch_min, batch_max = batch.agg(F.min(F.unix_micros("fetched_at")), F.max(F.unix_micros("fetched_at"))).first()
+        if batch_min is None:
             return
+        # One row a batch says what the history covers, so it isn't scanned for that.
+        write_batch(spark.createDataFrame([(batch_min, batch_max)], BOUNDS), _bounds_sink(sink), batch_id)
+        bounds = stored_rows(spark, _bounds_sink(sink), BOUNDS)
+        first_seen, last_seen, before = bounds.where(F.col(BATCH) <= batch_id).agg(
+            F.min("first"), F.max("last"), F.max(F.when(F.col(BATCH) < batch_id, F.col("last")))).first()
         # Ticks after the previous batches' last reading were not written yet either.
-        before = stored.where(F.col(BATCH) < batch_id).agg(
-            F.max(F.unix_micros("fetched_at"))).first()[0]
         since = batch_min if before is None else min(batch_min, before)
         start = max(since - since % _DAY_MICROS, first_seen)
         ticks = jobs.half_hour_ticks(everything, start, last_seen)
-        needed = readings_for(everything, start)
+        # The reading in force at the start is nearly always one of that day or the day before.
+        day_before = F.date_sub(F.date_from_unix_date(F.lit(start // _DAY_MICROS)), 1)
+        recent = stored.where((F.col(BATCH) <= batch_id) & (F.col(FETCH_DATE) >= day_before)).drop(FETCH_DATE, BATCH)
+        known = not recent.where(F.unix_micros("fetched_at") <= start).isEmpty()
+        needed = readings_for(recent if known else everything, start)
         recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=needed, static=static)
         out = recs.select(*[f.name for f in TICK_SCHEMA.fields]).withColumn(TICK_DATE, C.local_date("tick", 0))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

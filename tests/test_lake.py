@@ -34,11 +34,11 @@ def test_publish_guard(spark, scratch):
 
 def test_refresh_cycle_is_repeatable_and_keeps_output_without_places(spark, data_dir, scratch):
     from citypicks import schemas
-    from citypicks.plans import cycle
+    from citypicks.plans import cycle, jobs
 
     root = f"{data_dir}/sf0.001"
-    first = cycle.run_cycle(spark, root, f"{scratch}/a")
-    second = cycle.run_cycle(spark, root, f"{scratch}/b")
+    first = cycle.run_cycle(spark, root, f"{scratch}/a", jobs.DEFAULT_INSTANT)
+    second = cycle.run_cycle(spark, root, f"{scratch}/b", jobs.DEFAULT_INSTANT)
     assert first.published and first.rows == second.rows
     for layer, name in [("silver", "survey_data"), ("silver", "locations"), ("gold", "gold_locations"),
                         ("gold", "recommendations"), ("gold", "context_weather"), ("bronze", "survey_exports")]:
@@ -50,6 +50,6 @@ def test_refresh_cycle_is_repeatable_and_keeps_output_without_places(spark, data
     for t in ["survey_lines", "weather_readings", "time_rules", "holiday_calendar", "dashboard_requests"]:
         spark.read.parquet(f"{root}/{t}.parquet").write.parquet(f"{empty_root}/{t}.parquet")
     spark.createDataFrame([], schemas.OSM_ELEMENTS).write.parquet(f"{empty_root}/osm_elements.parquet")
-    again = cycle.run_cycle(spark, empty_root, f"{scratch}/a")
+    again = cycle.run_cycle(spark, empty_root, f"{scratch}/a", jobs.DEFAULT_INSTANT)
     assert not again.published and again.rows == first.rows
     assert lake.read_dataset(spark, lake.dataset_path(f"{scratch}/a", "silver", "locations")).count() == 0

@@ -24,12 +24,13 @@ def test_ranking_uses_window_group_limit(spark, data_dir):
     assert "WindowGroupLimit" in _plan(df)
 
 
-def test_snapshot_pushes_time_filter_into_scan(spark, data_dir):
-    from citypicks.operators.weather import weather_snapshot
+def test_snapshot_reads_one_payload(spark, data_dir):
+    from citypicks.operators import weather
 
-    df = weather_snapshot(inputs.weather_readings(spark, f"{data_dir}/sf0.001"), jobs.DEFAULT_INSTANT)
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(fetched_at), LessThanOrEqual(fetched_at" in plan
+    readings = inputs.weather_readings(spark, f"{data_dir}/sf0.001")
+    plan = _plan(weather.latest_reading(readings, jobs.DEFAULT_INSTANT))
+    assert "PushedFilters: [IsNotNull(fetched_at), LessThanOrEqual(fetched_at" in plan and "payload" not in plan
+    assert "EqualTo(fetched_at," in _plan(weather.weather_snapshot(readings, jobs.DEFAULT_INSTANT))
 
 
 def test_request_jobs_prune_columns(spark, data_dir):

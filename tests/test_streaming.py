@@ -1,12 +1,14 @@
 """Streams end equal to their batch jobs, whatever the batch split, and restarts repeat nothing."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from citypicks.plans import jobs
 from citypicks.sources.weather import parse_weather_payloads
-from citypicks.streaming import ingest, refresh
+from citypicks.streaming import demand, ingest, refresh
+from tests import builders as B
 from tests import compare
 
 
@@ -78,3 +80,22 @@ def test_refresh_stream_fills_ticks_between_batches_with_a_gap(spark, data_dir,
     want_df = jobs._contexts_with_recs(ticks, spark, root, 42, ts="tick", readings=kept).select(*jobs.TICK_COLUMNS)
     want = compare.spark_rows(want_df)
     assert Counter(got) == Counter(want), compare.diff(got, want)
+
+
+def test_request_surges_match_a_plain_count(spark, scratch):
+    # Made-up requests: (id, minutes after midnight, minutes until received, archetype)
+    rows = [(1, 0, 0, None), (2, 14, 60, "Sporty"), (3, 15, 61, "Sporty"), (4, 59, 0, "Sporty"), (5, 75, 1, "Active"), (6, 130, 5000, "Active")]
+    schema = "request_id long, session_id string, requested_at timestamp, received_at timestamp, archetype string, client string"
+    start = B.ts(2026, 1, 5)
+    df = spark.createDataFrame([(i, "s", start + dt.timedelta(minutes=at), start + dt.timedelta(minutes=at + wait), a, "web") for i, at, wait, a in rows], schema)
+    for part in (df.where("request_id > 3"), df, df.where("request_id < 3")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        demand.count_requests(spark, f"{scratch}/src", f"{scratch}/sink", f"{scratch}/cp", max_files_per_trigger=1)
+    got = {(r.archetype, r.window_start): (r.requests, r.late_requests, r.previous_requests) for r in demand.request_surges(spark, f"{scratch}/sink").collect()}
+
+    def count(archetype, first, late):
+        return sum((a or "Sporty") == archetype and first <= at < first + 60 and (wait > 60) == late for _, at, wait, a in rows)
+
+    want = {(a, (start + dt.timedelta(minutes=m)).replace(tzinfo=None)): (count(a, m, False), count(a, m, True), count(a, m - 60, False))
+            for a in ("Sporty", "Active") for m in range(-120, 300, 15) if count(a, m, False) + count(a, m, True)}
+    assert got == want
