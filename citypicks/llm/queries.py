@@ -79,9 +79,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats an earlier passage of 100 bytes or more, and a hash of the rest."""
-    found = repeats.remove_repeats(_read(spark, folder, "documents", "doc_id", "text"))
+    found = repeats.remove_repeats(_read(spark, folder, "documents", "doc_id", "text"), hashed=True)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.lower(F.hex("kept")).alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

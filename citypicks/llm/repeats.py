@@ -11,17 +11,19 @@ maximal repeat, reported with all its occurrences.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypicks.llm.arrays import mix, pack_texts, signed, slices, span_hashes, text_chunks
 from citypicks.llm.ngram_join import whole_groups
-from citypicks.operators.sizing import materialize
+from citypicks.operators.sizing import materialize, materialize_result, temporary_tables
 
 ANCHOR_WINDOW = 64  # anchor positions in each passage; a power of two
 
@@ -207,42 +209,59 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     return ends.union(whole.select(nothing.cast("long"), nothing.cast("int"), "doc_id", "start", F.col("size").cast("int")))
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    reader = zstandard.ZstdDecompressor()
-    for batch in slices(batches):
-        out = []
-        for doc, packed, spans in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("spans")):
-            data = reader.decompress(packed.as_py())
-            merged = []
-            if spans.is_valid:
-                starts, sizes = (x.to_numpy() for x in spans.values.flatten())
-                order = np.argsort(starts, kind="stable")
-                starts, ends = starts[order], np.maximum.accumulate((starts + sizes)[order])
-                new = np.concatenate(([True], starts[1:] > ends[:-1]))
-                merged = list(zip(starts[new].tolist(), ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)].tolist()))
-            kept, at = [], 0
-            for a, b in merged:
-                kept.append(data[at:a])
-                at = b
-            kept = b"".join([*kept, data[at:]])
-            out.append((doc, len(data), merged, kept))
-        docs, sizes, merged, kept = zip(*out) if out else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()), pa.array([[{"start": a, "end": b} for a, b in m] for m in merged], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-             pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
-
-
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def _remove(hashed: bool):
+    """The merged runs that go from each text, and the rest of it or only its SHA-256."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = zstandard.ZstdDecompressor()
+        for batch in slices(batches):
+            out = []
+            for doc, packed, spans in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("spans")):
+                data = reader.decompress(packed.as_py())
+                merged = []
+                if spans.is_valid:
+                    starts, sizes = (x.to_numpy() for x in spans.values.flatten())
+                    order = np.argsort(starts, kind="stable")
+                    starts, ends = starts[order], np.maximum.accumulate((starts + sizes)[order])
+                    new = np.concatenate(([True], starts[1:] > ends[:-1]))
+                    merged = list(zip(starts[new].tolist(), ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)].tolist()))
+                kept, at = [], 0
+                for a, b in merged:
+                    kept.append(data[at:a])
+                    at = b
+                kept = b"".join([*kept, data[at:]])
+                out.append((doc, len(data), merged, hashlib.sha256(kept).digest() if hashed else kept))
+            docs, sizes, merged, kept = zip(*out) if out else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()), pa.array([[{"start": a, "end": b} for a, b in m] for m in merged], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+    return run
+
+
+@contextmanager
+def _small_batches(spark: SparkSession, size: str = "2m") -> Iterator[None]:
+    """Texts travel between Spark and Python in small batches while the block runs, since both sides hold several copies of each."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, hashed: bool = False) -> DataFrame:
     """(doc_id, n_bytes, removed, kept): every text without the bytes that repeat an earlier passage.
 
     A byte goes if a string of ``length`` bytes around it also starts earlier, in a
     document with a smaller doc_id or before in the same one; repeats are judged on the
     texts as they came.  ``removed`` lists the maximal runs that went (start, end), ``kept`` is
-    the rest as bytes, which may cut a character.  Null and empty texts give no bytes.
+    the rest as bytes, which may cut a character, or its SHA-256 if ``hashed``.  Null and empty texts give no bytes.
     doc_ids must be unique; rows without one stay whole.
     """
-    found = repeated_passages(docs, length)
-    later = found.filter("first_doc is null or first_doc <> doc_id or first_start <> start")
-    spans = later.select("doc_id", "start", "size").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack_texts, "doc_id long, data binary")
-    return packed.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(_remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
+    with _small_batches(docs.sparkSession), temporary_tables(docs.sparkSession):
+        found = repeated_passages(docs, length)
+        later = found.filter("first_doc is null or first_doc <> doc_id or first_start <> start")
+        spans = later.select("doc_id", "start", "size").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+        packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack_texts, "doc_id long, data binary")
+        return materialize_result(packed.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(
+            _remove(hashed), "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))
