@@ -164,7 +164,7 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, least: int) -> Itera
             yield length, text[lo: hi + 1], offset[lo: hi + 1]
 
 
-def _repeats(length: int, texts_at_once: int = 1000):
+def _repeats(length: int, texts_at_once: int = 200):
     """Occurrences of the maximal repeats among surroundings, sorted by anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, "anchor"):
