@@ -271,7 +271,7 @@ def recommend_per_rule(spark: SparkSession, root: str, seed: int = preset.DEFAUL
     features, gold = gold_inputs(spark, root)
     groups = rule_groups(silver_rules(spark, root))
     recs = ranking.recommend_for_sets(groups, features, gold, seed)
-    return (F.broadcast(groups.select("day_category", "start_hour", "end_hour", "rekomendasi_prioritas", "set_key"))
+    return (groups.select("day_category", "start_hour", "end_hour", "rekomendasi_prioritas", "set_key")
             .join(recs, "set_key")
             .select("day_category", "start_hour", "end_hour", "rekomendasi_prioritas", "archetype", "nama_tempat",
                     "lat", "lon", "kategori", "score", "metode", "rank_urutan"))
@@ -434,20 +434,17 @@ def weather_feed_health(spark: SparkSession, root: str, late_after_minutes: int
 
     responses counts landed rows (copies included); readings, usable, errors
     (status other than 200) and late (landed more than ``late_after_minutes``
-    after the fetch) count distinct readings.  One pass over the raw rows.
+    after the fetch) count distinct readings.  Copies of a reading meet first, then days are summed.
     Columns: fetch_date, responses, readings, usable, errors, late.
     """
     raw = inputs.weather_readings(spark, root)
     f = WS.payload_fields(F.col("http_status"), F.col("payload"))
     late = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > F.lit(late_after_minutes * 60_000_000)
-    return (raw.select(C.local_date("fetched_at", 0).alias("fetch_date"), "reading_id", f["usable"].alias("usable"),
-                       (F.col("http_status") != 200).alias("error"), late.alias("late"))
-            .groupBy("fetch_date").agg(
-                F.count(F.lit(1)).alias("responses"),
-                F.count_distinct("reading_id").alias("readings"),
-                F.count_distinct(F.when(F.col("usable"), F.col("reading_id"))).alias("usable"),
-                F.count_distinct(F.when(F.col("error"), F.col("reading_id"))).alias("errors"),
-                F.count_distinct(F.when(F.col("late"), F.col("reading_id"))).alias("late")))
+    readings = raw.groupBy(C.local_date("fetched_at", 0).alias("fetch_date"), "reading_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.bool_or(f["usable"]).alias("usable"), F.bool_or(F.col("http_status") != 200).alias("error"), F.bool_or(late).alias("late"))
+    return readings.groupBy("fetch_date").agg(
+        F.sum("copies").alias("responses"), F.count(F.lit(1)).alias("readings"), F.count_if("usable").alias("usable"),
+        F.count_if("error").alias("errors"), F.count_if("late").alias("late"))
 
 
 def survey_answer_profile(spark: SparkSession, root: str) -> DataFrame:

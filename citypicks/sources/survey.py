@@ -38,13 +38,14 @@ def _file_facts(lines: DataFrame) -> DataFrame:
         first_nonempty(as_latin1).alias("_first_latin1"))
 
 
-def _decode(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    as_text = F.col("line").cast("string")
-    return (lines.join(facts, "file_name")
-            .select("file_name", "line_no",
-                    F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
-                    F.when(F.col("_utf8"), as_text).otherwise(F.decode("line", LATIN1)).alias("text"),
-                    F.when(F.col("_utf8"), F.col("_first_utf8")).otherwise(F.col("_first_latin1")).alias("_header")))
+def _text():
+    """A line decoded as its file is."""
+    return F.when(F.col("_utf8"), F.col("line").cast("string")).otherwise(F.decode("line", LATIN1)).alias("text")
+
+
+def _with_keys(headers: DataFrame) -> DataFrame:
+    """Headers with ``keys``: their names, null where an earlier column has the same one."""
+    return headers.withColumn("keys", F.transform("names", lambda n, i: F.when(F.array_position("names", n) == i + 1, n)))
 
 
 def decode_survey_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def decode_survey_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, encoding, text.
     """
-    return _decode(lines, _file_facts(lines)).drop("_header")
+    encoding = F.when(F.col("_utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding")
+    return lines.join(_file_facts(lines).select("file_name", "_utf8"), "file_name").select("file_name", "line_no", encoding, _text())
 
 
 def unwrap_survey_lines(decoded: DataFrame) -> DataFrame:
@@ -65,24 +67,25 @@ def unwrap_survey_lines(decoded: DataFrame) -> DataFrame:
 
 
 def _header_lines(unwrapped: DataFrame) -> DataFrame:
-    """Per file, the first non-empty line: file_name, header_line_no, names (normalized)."""
+    """Per file, the first non-empty line: file_name, header_line_no, names (normalized), keys."""
     first = (unwrapped.where(F.col("text") != "")
              .groupBy("file_name")
              .agg(F.min("line_no").alias("header_line_no"), F.min_by("text", "line_no").alias("_header")))
-    return first.select("file_name", "header_line_no",
-                        F.transform(C.csv_fields("_header"), C.normalize_header).alias("names"))
+    return _with_keys(first.select("file_name", "header_line_no",
+                                   F.transform(C.csv_fields("_header"), C.normalize_header).alias("names")))
 
 
 def decoded_with_headers(lines: DataFrame) -> DataFrame:
-    """Unwrapped lines with their file's header, from a single per-file aggregate.
+    """Unwrapped lines with their file's header, which is read once per file.
 
-    Columns: file_name, line_no, text, header_line_no, names.
+    Columns: file_name, line_no, text, header_line_no, names, keys.
     """
-    decoded = _decode(lines, _file_facts(lines))
-    return decoded.select(
-        "file_name", "line_no", C.unwrap_quoted("text").alias("text"),
-        F.col("_header.line_no").alias("header_line_no"),
-        F.transform(C.csv_fields(F.col("_header.text")), C.normalize_header).alias("names"))
+    first = F.when(F.col("_utf8"), F.col("_first_utf8")).otherwise(F.col("_first_latin1"))
+    headers = _file_facts(lines).withColumn("_first", first).select(
+        "file_name", "_utf8", F.col("_first.line_no").alias("header_line_no"),
+        F.transform(C.csv_fields(F.col("_first.text")), C.normalize_header).alias("names"))
+    return lines.join(_with_keys(headers), "file_name").select(
+        "file_name", "line_no", C.unwrap_quoted(_text()).alias("text"), "header_line_no", "names", "keys")
 
 
 def survey_headers(unwrapped: DataFrame) -> DataFrame:
@@ -105,11 +108,10 @@ def parse_survey_csv(unwrapped: DataFrame, null_tokens=preset.NULL_TOKENS,
 
 
 def parse_with_headers(data: DataFrame, null_tokens=preset.NULL_TOKENS) -> DataFrame:
-    """Like ``parse_survey_csv`` for lines that already carry header_line_no and names."""
+    """Like ``parse_survey_csv`` for lines that already carry header_line_no, names and keys."""
     data = data.where((F.col("line_no") > F.col("header_line_no")) & (F.col("text") != ""))
-    values = F.transform(F.col("names"), lambda _n, i: C.null_if_token(F.get(F.col("_fields"), i), null_tokens))
-    entries = F.zip_with(F.col("names"), values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
-    first_only = F.filter(entries, lambda e, i: F.array_position(F.col("names"), e["key"]) == i + 1)
+    entries = F.transform("keys", lambda k, i: F.struct(k.alias("key"), C.null_if_token(F.get(F.col("_fields"), i), null_tokens).alias("value")))
+    first_only = F.filter(entries, lambda e: e["key"].isNotNull())
     return (data.withColumn("_fields", C.csv_fields("text"))
             .select("file_name", "line_no", "names", F.map_from_entries(first_only).alias("fields")))
 
