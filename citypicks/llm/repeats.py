@@ -26,6 +26,8 @@ from citypicks.llm.ngram_join import whole_groups
 from citypicks.operators.sizing import materialize, materialize_result, temporary_tables
 
 ANCHOR_WINDOW = 64  # anchor positions in each passage; a power of two
+# What a task holds at once of a group of surroundings, however large.
+TEXTS_HASHED, SUFFIXES_SORTED = 1000, 16_384
 
 
 def _sliding(values: np.ndarray, pick) -> np.ndarray:
@@ -140,16 +142,28 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, least: int) -> Itera
     offset = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     before = np.where(offset > 0, padded[text, offset - 1].astype(np.int64), -1 - np.arange(len(text)))
     # Only suffixes that share their first bytes with others, and not the byte before them with all of these, can start a maximal repeat.
-    place = text * 2 * width + offset
-    start = mix(span_hashes(padded.ravel(), place, place + least) + groups[text].astype(np.uint64))
+    place = offset + (text % TEXTS_HASHED) * 2 * width
+    cuts = np.append(np.searchsorted(text, np.arange(0, len(texts), TEXTS_HASHED)), len(text))
+    start = np.concatenate([span_hashes(padded[k * TEXTS_HASHED: (k + 1) * TEXTS_HASHED].ravel(), place[a:b], place[a:b] + least) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+    start = mix(start + groups[text].astype(np.uint64))
     order = np.argsort(start, kind="stable")
     new = _first_of_group(start[order]) if len(order) else np.zeros(0, bool)
     kind = np.cumsum(new) - 1
     differs = np.bincount(kind, weights=~new & (before[order] != np.roll(before[order], 1)), minlength=1)
-    some = np.sort(order[differs[kind] > 0]) if len(order) else order
-    text, offset, before = text[some], offset[some], before[some]
-    if not len(text):
-        return
+    some = order[differs[kind] > 0]
+    # Repeats never span suffixes with different first bytes, so large groups are sorted a few kinds at a time.
+    edges = np.append(np.flatnonzero(_first_of_group(start[some])) if len(some) else [], len(some)).astype(np.int64)
+    lo = 0
+    while lo < len(edges) - 1:
+        hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + SUFFIXES_SORTED, "right")) - 1)
+        own = some[edges[lo]: edges[hi]]
+        yield from _sorted_repeats(padded, sizes, groups, text[own], offset[own], before[own], least)
+        lo = hi
+
+
+def _sorted_repeats(padded, sizes, groups, text, offset, before, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The maximal repeats among some suffixes (text, offset) with the bytes before them."""
+    width = padded.shape[1] // 2
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[text, offset]
     keyed = np.concatenate((groups[text].astype(">u4").view(np.uint8).reshape(-1, 4), suffixes), axis=1)
     order = np.argsort(np.ascontiguousarray(keyed).view(f"V{width + 4}").ravel(), kind="stable")

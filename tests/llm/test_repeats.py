@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from citypicks.llm import repeats
 from citypicks.llm.repeats import remove_repeats
 
 
@@ -43,3 +46,17 @@ def test_equals_search_for_every_string(spark):
 
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_large_groups_are_sorted_in_parts(monkeypatch):
+    rng = random.Random(7)
+    shared = bytes(rng.choice(b"abc") for _ in range(60))
+    texts = [bytes(rng.choice(b"xyz") for _ in range(rng.randint(0, 9))) + shared[rng.randint(0, 9):rng.randint(30, 60)] for _ in range(300)]
+
+    def found():
+        return sorted((size, sorted(zip(text.tolist(), offset.tolist()))) for size, text, offset in repeats.maximal_repeats(texts, np.zeros(300, np.int64), 20))
+
+    whole = found()
+    monkeypatch.setattr(repeats, "SUFFIXES_SORTED", 40)
+    monkeypatch.setattr(repeats, "TEXTS_HASHED", 7)
+    assert found() == whole and len(whole) > 50
