@@ -66,9 +66,9 @@ def _first_of_group(*columns: np.ndarray) -> np.ndarray:
 def _anchors(length: int):
     """Every anchor with its surroundings.  Of equal ones a chunk's first counts; the others repeat it and have a negative size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column("doc_id").to_numpy()
-            for first, data, bounds in text_chunks(batch.column("text"), 1 << 19):
+            for first, data, bounds in text_chunks(batch.column("text"), 1 << 18):
                 at, hashes = anchors(data, bounds, length)
                 if not len(at):
                     continue
@@ -252,7 +252,7 @@ def _remove(hashed: bool):
 
 
 @contextmanager
-def _small_batches(spark: SparkSession, size: str = "2m") -> Iterator[None]:
+def _small_batches(spark: SparkSession, size: str = "1m") -> Iterator[None]:
     """Texts travel between Spark and Python in small batches while the block runs, since both sides hold several copies of each."""
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(key)
