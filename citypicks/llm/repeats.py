@@ -27,7 +27,7 @@ from citypicks.operators.sizing import materialize, materialize_result, temporar
 
 ANCHOR_WINDOW = 64  # anchor positions in each passage; a power of two
 # What a task holds at once of a group of surroundings, however large.
-TEXTS_HASHED, SUFFIXES_SORTED = 1000, 16_384
+TEXTS_HASHED, SUFFIXES_HELD, SUFFIXES_SORTED = 1000, 1 << 18, 16_384
 
 
 def _sliding(values: np.ndarray, pick) -> np.ndarray:
@@ -138,27 +138,38 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, least: int) -> Itera
     for k, t in enumerate(texts):
         padded[k, : len(t)] = np.frombuffer(t, np.uint8)
     counts = np.maximum(0, sizes - least + 1)
-    text = np.repeat(np.arange(len(texts)), counts)
-    offset = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    before = np.where(offset > 0, padded[text, offset - 1].astype(np.int64), -1 - np.arange(len(text)))
-    # Only suffixes that share their first bytes with others, and not the byte before them with all of these, can start a maximal repeat.
-    place = offset + (text % TEXTS_HASHED) * 2 * width
-    cuts = np.append(np.searchsorted(text, np.arange(0, len(texts), TEXTS_HASHED)), len(text))
-    start = np.concatenate([span_hashes(padded[k * TEXTS_HASHED: (k + 1) * TEXTS_HASHED].ravel(), place[a:b], place[a:b] + least) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-    start = mix(start + groups[text].astype(np.uint64))
-    order = np.argsort(start, kind="stable")
-    new = _first_of_group(start[order]) if len(order) else np.zeros(0, bool)
-    kind = np.cumsum(new) - 1
-    differs = np.bincount(kind, weights=~new & (before[order] != np.roll(before[order], 1)), minlength=1)
-    some = order[differs[kind] > 0]
-    # Repeats never span suffixes with different first bytes, so large groups are sorted a few kinds at a time.
-    edges = np.append(np.flatnonzero(_first_of_group(start[some])) if len(some) else [], len(some)).astype(np.int64)
-    lo = 0
-    while lo < len(edges) - 1:
-        hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + SUFFIXES_SORTED, "right")) - 1)
-        own = some[edges[lo]: edges[hi]]
-        yield from _sorted_repeats(padded, sizes, groups, text[own], offset[own], before[own], least)
-        lo = hi
+    # Repeats never span suffixes with different first bytes, so a large group is gone through in parts, by a hash of these.
+    parts = 1 + int(counts.sum()) // SUFFIXES_HELD
+    for part in range(parts):
+        text, offset, start = (np.concatenate(c) for c in zip(*_suffixes(padded, counts, groups, least, parts, part)))
+        before = np.where(offset > 0, padded[text, offset - 1].astype(np.int64), -1 - text)
+        # Only suffixes that share their first bytes with others, and not the byte before them with all of these, can start a maximal repeat.
+        order = np.argsort(start, kind="stable")
+        new = _first_of_group(start[order]) if len(order) else np.zeros(0, bool)
+        kind = np.cumsum(new) - 1
+        differs = np.bincount(kind, weights=~new & (before[order] != np.roll(before[order], 1)), minlength=1)
+        some = order[differs[kind] > 0]
+        edges = np.append(np.flatnonzero(_first_of_group(start[some])) if len(some) else [], len(some)).astype(np.int64)
+        lo = 0
+        while lo < len(edges) - 1:
+            hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + SUFFIXES_SORTED, "right")) - 1)
+            own = some[edges[lo]: edges[hi]]
+            yield from _sorted_repeats(padded, sizes, groups, text[own], offset[own], before[own], least)
+            lo = hi
+
+
+def _suffixes(padded, counts, groups, least: int, parts: int, part: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, offset and hash of the first ``least`` bytes of the suffixes that belong to a part."""
+    width = padded.shape[1]
+    for first in range(0, len(counts), TEXTS_HASHED):
+        own = counts[first: first + TEXTS_HASHED]
+        text = np.repeat(np.arange(len(own)), own)
+        offset = np.arange(len(text)) - np.repeat(np.cumsum(own) - own, own)
+        place = text * width + offset
+        text += first
+        start = mix(span_hashes(padded[first: first + TEXTS_HASHED].ravel(), place, place + least) + groups[text].astype(np.uint64))
+        mine = start % np.uint64(parts) == part
+        yield text[mine], offset[mine], start[mine]
 
 
 def _sorted_repeats(padded, sizes, groups, text, offset, before, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -59,4 +59,5 @@ def test_large_groups_are_sorted_in_parts(monkeypatch):
     whole = found()
     monkeypatch.setattr(repeats, "SUFFIXES_SORTED", 40)
     monkeypatch.setattr(repeats, "TEXTS_HASHED", 7)
+    monkeypatch.setattr(repeats, "SUFFIXES_HELD", 900)
     assert found() == whole and len(whole) > 50
