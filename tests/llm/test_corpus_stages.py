@@ -18,26 +18,31 @@ def words(rng, n):
     return " ".join("".join(rng.choice("abdeiklmnorstu") for _ in range(rng.randint(2, 7))) for _ in range(n))
 
 
-def test_nearest_examples_are_exact():
-    rng = np.random.default_rng(3)
-    idf = 1 + rng.random(30)
-    draw = lambda: sorted(rng.choice(30, rng.integers(1, 6), replace=False).tolist())
-    examples = [(i, t := draw(), rng.integers(1, 4, len(t)).tolist(), int(rng.random() < .3)) for i in range(900)]
-    index = toxicity.ExampleIndex(examples, idf)
-    entries = sorted({tuple(zip(t, n)) for _, t, n, _ in examples})
+def test_nearest_examples_and_scores_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", 20)
+    rng, size = np.random.default_rng(3), 300
+    weight = (1 + rng.random(size)) * np.where(rng.random(size) < .1, 1, .1)
+    chance = 1 / np.arange(1, size + 1)
+
+    def draw(least=1):
+        terms = np.sort(rng.choice(size, rng.integers(least, 12), replace=False, p=chance / chance.sum()))
+        return terms, rng.integers(1, 4, len(terms))
 
     def dense(terms, times):
-        v = np.zeros(30)
-        v[list(terms)] = (1 + np.log(list(times))) * idf[list(terms)]
-        return v / np.linalg.norm(v)
-
-    rows = np.stack([dense(*zip(*e)) for e in entries])
-    for _ in range(200):
-        terms = draw()
-        times = rng.integers(1, 4, len(terms)).tolist()
-        found, cosines = index.nearest(terms, times)
-        every = rows @ dense(terms, times)
-        assert np.allclose(np.sort(every)[::-1][:len(found)], cosines) and np.allclose(every[found], cosines)
+        v = np.zeros(size)
+        v[terms] = (1 + np.log(times)) * weight[terms]
+        return v / max(1e-9, np.linalg.norm(v))
+
+    examples, texts = [draw(0) for _ in range(900)], [draw(0) for _ in range(300)]
+    toxic = (rng.random(900) < .3).astype(int)
+    index = toxicity.ExampleIndex(np.arange(900), toxic, examples, weight)
+    rows = np.stack([dense(*e) for e in examples])
+    for text, (found, cosines), (score, evidence) in zip(texts, index.nearest(texts), index.scores(texts)):
+        every = rows @ dense(*text)
+        best = np.sort(every[every > 0])[::-1][:toxicity.NEIGHBOURS]
+        assert np.allclose(best, cosines, atol=1e-5) and np.allclose(every[evidence], cosines, atol=1e-5)
+        votes = every[evidence] ** 4
+        assert abs(score - ((votes * toxic[evidence]).sum() + toxic.mean() / 2) / (votes.sum() + .5)) < 1e-4
 
 
 def test_held_out_toxicity(spark):
