@@ -21,7 +21,7 @@ from citypicks.operators.sizing import materialize
 from citypicks.plans.inputs import spread
 
 # Labelled documents to learn from, and the different terms that one may have: both bound what tasks hold in memory.
-MAX_EXAMPLES, EXAMPLE_TERMS = 6_000, 20_000
+MAX_EXAMPLES, EXAMPLE_TERMS = 4_000, 20_000
 # A term is telling if this many examples have it, mostly toxic ones for their number, and its chi-squared is beyond chance among millions of terms.
 MIN_EXAMPLES, MIN_CHI2 = 4, 30.0
 # What the other terms count; chosen by scoring each example of the training rows by the others.
@@ -29,7 +29,7 @@ OTHER_TERMS = 0.1
 STEM_BYTES = 4
 NEIGHBOURS, BLOCK = 16, 64
 # Terms that most examples have are kept as rows of weights, the others as lists of the examples that have them.
-COMMON_TERMS = 1024
+COMMON_TERMS = 512
 TEXTS_AT_ONCE = 256
 # Votes of an average example that every score starts from.
 PRIOR_VOTES = 0.5
