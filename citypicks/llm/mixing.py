@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 OTHERS = "(others)"
 BUCKET_ROWS = 50_000
-# Schedules of up to this many blocks go to all tasks as they are.
-BROADCAST_BLOCKS = 1_000_000
+# A run is cut into about this many blocks, whatever its volume; each source may add one that isn't full.
+BLOCKS = 16_384
 
 
 def schedule(weights: dict[str, float], blocks: dict[str, int]) -> list[tuple[str, int, int]]:
@@ -50,10 +50,11 @@ def _volume():
     return F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float], block_chars: int = 65_536) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float], blocks: int = BLOCKS) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) with mixed_source, slot and place: sorted by
     slot and place, they are in the mixed order.
 
+    All texts together make about ``blocks`` blocks, so the schedule's length doesn't depend on their volume.
     Within a source the order is random but repeatable.  Sources without a weight share
     that of OTHERS, or the smallest weight if it has none; a null source reads as ''.  When a
     source runs out, its slots stay unused and the others keep their proportions.
@@ -68,6 +69,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_chars: int = 6
         volumes[source], n_rows, others = volumes.get(source, 0) + r.volume, n_rows + r.n, others or r.s not in weights
     if others:
         weights.setdefault(OTHERS, min(weights.values()))
+    block_chars = max(1, -(-sum(volumes.values()) // blocks))
     order = schedule(weights, {s: -(-v // block_chars) for s, v in volumes.items()})
     table = [pa.array(c, t) for c, t in zip(list(zip(*order)) or [[]] * 3, [pa.string(), pa.int64(), pa.int64()])]
     slots = docs.sparkSession.createDataFrame(pa.table(table, names=["mixed_source", "_block", "slot"]))
@@ -84,5 +86,5 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_chars: int = 6
     placed = (rows.join(before, ["mixed_source", "_bucket"])
               .withColumn("place", F.col("_before") + F.sum("_size").over(inside) - F.col("_size")))
     placed = placed.withColumn("_block", F.floor(F.col("place") / block_chars))
-    return (placed.join(F.broadcast(slots) if len(order) <= BROADCAST_BLOCKS else slots, ["mixed_source", "_block"])
+    return (placed.join(slots, ["mixed_source", "_block"])
             .select(*columns, "mixed_source", "slot", "place"))

@@ -128,14 +128,14 @@ def test_every_source_has_its_weight(spark):
     docs = spark.createDataFrame([(i, "x" * 99, "en", f"site {i % 700}", 99) for i in range(2100)], SCHEMA)
     weights = mixing.balanced_weights(docs)
     assert len(weights) == 700 and len(set(weights.values())) == 1
-    got = mixing.mix_sources(docs, weights, block_chars=100).orderBy("slot", "place").collect()
+    got = mixing.mix_sources(docs, weights, blocks=2100).orderBy("slot", "place").collect()
     assert all(len({r.source for r in got[k: k + 700]}) == 700 for k in (0, 700, 1400))
 
 
 def test_mixed_order(spark):
     rng = random.Random(4)
     rows = [(i, "x" * rng.randint(0, 99), "en", rng.choice("aaaab"), i) for i in range(6000)] + [(1, None, None, None, None), (1, "", None, "new", None)]
-    got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1}, block_chars=500).orderBy("slot", "place").collect()
+    got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1}, blocks=600).orderBy("slot", "place").collect()
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
     blocks = []
     for r in got:
@@ -148,6 +148,15 @@ def test_mixed_order(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA), {}).collect() == []
 
 
+def test_the_schedule_does_not_grow_with_the_texts(spark, monkeypatch):
+    sizes, schedule = [], mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda weights, blocks: sizes.append(sum(blocks.values())) or schedule(weights, blocks))
+    for length in (10, 10_000):
+        docs = spark.createDataFrame([(i, "x" * length, "en", f"site {i % 7}", length) for i in range(700)], SCHEMA)
+        assert mixing.mix_sources(docs, {"site 1": 2, mixing.OTHERS: 1}, blocks=50).count() == 700
+    assert max(sizes) <= 52
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary file")
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_pipeline(spark, data_dir, folder):
