@@ -21,7 +21,7 @@ SEPARATOR_ID = 0
 GROUP_PIECES = 20_000
 # Where documents have an order, only so many neighbouring pieces are packed together, so that sequences keep to it.
 RUN_PIECES = 2_000
-# Underfull sequences of a group that the exchange search looks at in a round.
+# Underfull sequences that the exchange search compares with each other at a time.
 SEARCHED_BINS = 64
 # How byte-level vocabularies of this kind split a text before they merge bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -37,7 +37,7 @@ class FastTokenizer:
 
     tiktoken splits and merges as the file's library does.  The two could know different
     versions of Unicode, so texts with characters other than Latin letters and common marks
-    go to the file's own library.
+    go to the file's own library, and so do texts that spell out a special token.
     """
 
     def __init__(self, path: str):
@@ -46,8 +46,8 @@ class FastTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         special = self.tokenizer.get_added_tokens_decoder()
+        self.slow = re.compile("|".join([_RARE.pattern, *(re.escape(token.content) for token in special.values())]))
         # The file writes visible Latin-1 characters as themselves and the other bytes, in order, as characters from 256 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
@@ -57,7 +57,7 @@ class FastTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(text) > _FAST_CHARACTERS or _RARE.search(text):
+        if len(text) > _FAST_CHARACTERS or self.slow.search(text):
             ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         else:
             ids = self.fast.encode_ordinary(text)
@@ -136,16 +136,18 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
 
     An emptier bin gives a fuller one a document, for nothing, for a shorter one or
     for two that are shorter together.  The fuller bin gains what the other loses, so
-    the sum of squared fills rises with each exchange.  The search looks at the
-    SEARCHED_BINS with most room and ends when no exchange is left among them or no
-    packing could have fewer bins.
+    the sum of squared fills rises with each exchange.  The search starts with the
+    SEARCHED_BINS that have most room and goes on to fuller ones when no exchange is left
+    among them.  It ends when it has been through all, or when no packing could have fewer bins.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
     least, alive = -(-sum(fill) // capacity), len(bins)
-    changed = True
-    while changed and alive > least:
+    start = 0
+    while alive > least:
         changed = False
-        roomy = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))[:SEARCHED_BINS]
+        roomy = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))[start: start + SEARCHED_BINS]
+        if len(roomy) < 2:
+            break
         for k, source in enumerate(roomy):
             for target in reversed(roomy[k + 1:]):
                 while bins[source] and fill[source] <= fill[target] < capacity and (
@@ -155,6 +157,8 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
                     bins[target] = [i for i in bins[target] if i not in back] + [item]
                     fill[source], fill[target], changed = fill[source] - gain, fill[target] + gain, True
             alive -= not bins[source]
+        if not changed:
+            start += SEARCHED_BINS // 2  # neighbouring stretches overlap
     return [b for b in bins if b]
 
 

@@ -28,12 +28,18 @@ def test_exchange_that_best_fit_misses():
     assert len(best_fit(lengths, 10)) == 3 and len(improve(best_fit(lengths, 10), lengths, 10)) == 2
 
 
+def test_search_goes_beyond_the_emptiest_bins():
+    # The 80 emptiest bins can't exchange anything among themselves; with the fuller ones they can.
+    stuck, lengths = 80, [501] * 80 + [520, 520, 520, 520, 520, 430, 430, 430, 430, 430, 50, 50, 50, 50, 50, 300]
+    bins = [[i] for i in range(stuck)] + [[stuck + i, stuck + 5 + i] for i in range(5)] + [[*range(stuck + 10, stuck + 16)]]
+    assert len(improve(bins, lengths, 1000)) < len(bins)
+
+
 @pytest.mark.skipif(not os.path.exists(FILE), reason="needs the vocabulary file")
 def test_round_trip(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(FILE)
-    plain.encode_special_tokens = True
     rng = random.Random(5)
     parts = ["word", "don't", " 's", "\n", "\n\n", "  ", "\t", "é", "12", "...", " ", "\x1c", "<|endoftext|>", "ab-c", "end.", "so?!", "é,", "a1.", "'ll", " ", " "]
     texts = [None, "", " ", "a", "\na", "a\n", "one two\nthree", "long text, " * 5000, "x" * 20_000]
