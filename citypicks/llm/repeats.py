@@ -28,6 +28,8 @@ from citypicks.operators.sizing import materialize, materialize_result, temporar
 ANCHOR_WINDOW = 64  # anchor positions in each passage; a power of two
 # What a task holds at once of a group of surroundings, however large.
 TEXTS_HASHED, SUFFIXES_HELD, SUFFIXES_SORTED = 1000, 1 << 18, 16_384
+ROWS_HELD = 1 << 16  # found places that a task holds before it merges or passes them on
+PLACES_CUT = 8192  # surroundings in a batch
 
 
 def _sliding(values: np.ndarray, pick) -> np.ndarray:
@@ -100,17 +102,17 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the places listed with each text, with the byte before them (-1 at a text's start)."""
+    """The bytes of the places listed with each text."""
     reader = zstandard.ZstdDecompressor()
     for batch in slices(batches):
-        rows = []
         for doc, packed, places in zip(batch.column("doc_id").to_pylist(), batch.column("data"), batch.column("places")):
             data = reader.decompress(packed.as_py())
-            flat = places.values.flatten()
-            for anchor, start, size in zip(*(x.to_pylist() for x in flat)):
-                rows.append((anchor, doc, start, data[start: start + size]))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, [pa.int64(), pa.int64(), pa.int32(), pa.binary()])],
-                                         names=["anchor", "doc_id", "start", "bytes"])
+            anchor, start, size = places.values.flatten()
+            for a in range(0, len(anchor), PLACES_CUT):
+                b = a + PLACES_CUT
+                cut = [data[x: x + n] for x, n in zip(start[a:b].to_pylist(), size[a:b].to_pylist())]
+                yield pa.RecordBatch.from_arrays([anchor[a:b], pa.array(np.full(len(cut), doc, np.int64)), start[a:b], pa.array(cut, pa.binary())],
+                                                 names=["anchor", "doc_id", "start", "bytes"])
 
 
 def common_prefix_intervals(lcp: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -189,29 +191,81 @@ def _sorted_repeats(padded, sizes, groups, text, offset, before, least: int) ->
             yield length, text[lo: hi + 1], offset[lo: hi + 1]
 
 
-def _repeats(length: int, texts_at_once: int = 200):
-    """Occurrences of the maximal repeats among surroundings, sorted by anchor."""
+def _occurrences(t: dict, own: slice, group: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int, int]]:
+    """(documents, starts, whether each is a later occurrence, number of the first, size) of every maximal repeat of some groups."""
+    doc, start = t["doc_id"][own], t["start"][own].astype(np.int64)
+    rank = np.unique(doc, return_inverse=True)[1] << 32
+    for size, text, offset in maximal_repeats(t["bytes"][own].tolist(), group, length):
+        place = start[text] + offset
+        at = rank[text] + place
+        first = int(at.argmin())
+        yield doc[text], place, at > at[first], first, size
+
+
+def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of bytes that spans cover together."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    above = (np.cumsum(_first_of_group(doc)) - 1) << 32  # keeps documents apart
+    reach = np.maximum.accumulate(above + end)
+    new = np.concatenate(([True], (above + start)[1:] > reach[:-1]))
+    last = np.append(np.flatnonzero(new)[1:], len(doc)) - 1
+    return doc[new], start[new], reach[last] - above[last]
+
+
+def _repeats(length: int, covered: bool, texts_at_once: int = 200):
+    """Occurrences of the maximal repeats among surroundings, sorted by anchor; or only the runs that later occurrences cover.
+
+    Repeats nest, so that a place can occur in very many of them; the runs are few."""
+    def pack(found: list) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*found)]
+        if covered:
+            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1].astype(np.int32)), pa.array((columns[2] - columns[1]).astype(np.int32))],
+                                              names=["doc_id", "start", "size"])
+        return pa.RecordBatch.from_arrays([pa.array(c, type=ty) for c, ty in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()])],
+                                          names=["first_doc", "first_start", "doc_id", "start", "size"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, rows = [], 0
         for t in whole_groups(batches, "anchor"):
             edges = np.append(np.flatnonzero(_first_of_group(t["anchor"])), len(t["anchor"]))
             lo = 0
             while lo < len(edges) - 1:
                 hi = max(lo + 1, int(np.searchsorted(edges, edges[lo] + texts_at_once, "right")) - 1)
-                own = slice(edges[lo], edges[hi])
                 group = np.repeat(np.arange(hi - lo), np.diff(edges[lo: hi + 1]))
-                doc, start, out = t["doc_id"][own], t["start"][own], []
-                for size, text, offset in maximal_repeats(t["bytes"][own].tolist(), group, length):
-                    place = start[text] + offset
-                    first = np.lexsort((place, doc[text]))[0]
-                    out.append((np.full(len(text), doc[text[first]]), np.full(len(text), place[first]), doc[text], place, np.full(len(text), size, np.int32)))
-                if out:
-                    columns = [np.concatenate(c) for c in zip(*out)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, type=ty) for c, ty in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32()])],
-                                                     names=["first_doc", "first_start", "doc_id", "start", "size"])
+                for doc, place, later, first, size in _occurrences(t, slice(edges[lo], edges[hi]), group, length):
+                    if covered:
+                        out.append((doc[later], place[later], place[later] + size))
+                    else:
+                        out.append((np.full(len(doc), doc[first]), np.full(len(doc), place[first]), doc, place, np.full(len(doc), size)))
+                    rows += len(doc)
+                    if rows >= ROWS_HELD:
+                        if covered:
+                            out = [_merged(*(np.concatenate(c) for c in zip(*out)))]
+                            rows = len(out[0][0])
+                        if rows >= ROWS_HELD // 2:
+                            yield pack(out)
+                            out, rows = [], 0
                 lo = hi
+        if rows:
+            yield pack([_merged(*(np.concatenate(c) for c in zip(*out)))] if covered else out)
     return run
 
 
+def _passages(docs: DataFrame, length: int, covered: bool) -> tuple[DataFrame, DataFrame]:
+    """What suffix arrays find (see _repeats), and the places (doc_id, start, size) whose whole surroundings repeat earlier ones."""
+    texts = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    met = materialize(texts.mapInArrow(_anchors(length), "anchor long, around long, doc_id long, start int, size short")
+                      .repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "start")
+                      .mapInArrow(_compare_surroundings, "anchor long, doc_id long, start int, size short"))
+    whole = met.filter("anchor is null")
+    places = met.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", F.col("size").cast("int").alias("size"))).alias("places"))
+    cut = texts.mapInArrow(pack_texts, "doc_id long, data binary").join(places.hint("merge"), "doc_id").select("doc_id", "data", "places").mapInArrow(_cut_out, "anchor long, doc_id long, start int, bytes binary")
+    schema = "doc_id long, start int, size int" if covered else "first_doc long, first_start int, doc_id long, start int, size int"
+    ends = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats(length, covered), schema)
+    return ends, whole.select("doc_id", "start", F.col("size").cast("int").alias("size"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """(first_doc, first_start, doc_id, start, size): occurrences of repeated strings of at least ``length`` bytes.
 
@@ -222,16 +276,9 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     places only, without their first occurrence.  Texts are read as UTF-8 bytes.  Nothing matches across
     documents.  Null and short texts have no repeats, and rows without doc_id are left out.
     """
-    texts = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    met = materialize(texts.mapInArrow(_anchors(length), "anchor long, around long, doc_id long, start int, size short")
-                      .repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "start")
-                      .mapInArrow(_compare_surroundings, "anchor long, doc_id long, start int, size short"))
-    whole = met.filter("anchor is null")
-    places = met.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", F.col("size").cast("int").alias("size"))).alias("places"))
-    cut = texts.mapInArrow(pack_texts, "doc_id long, data binary").join(places.hint("merge"), "doc_id").select("doc_id", "data", "places").mapInArrow(_cut_out, "anchor long, doc_id long, start int, bytes binary")
-    ends = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats(length), "first_doc long, first_start int, doc_id long, start int, size int")
+    ends, whole = _passages(docs, length, covered=False)
     nothing = F.lit(None)
-    return ends.union(whole.select(nothing.cast("long"), nothing.cast("int"), "doc_id", "start", F.col("size").cast("int")))
+    return ends.union(whole.select(nothing.cast("long"), nothing.cast("int"), "doc_id", "start", "size"))
 
 
 def _remove(hashed: bool):
@@ -284,9 +331,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, hashed: bool = False) ->
     doc_ids must be unique; rows without one stay whole.
     """
     with _small_batches(docs.sparkSession), temporary_tables(docs.sparkSession):
-        found = repeated_passages(docs, length)
-        later = found.filter("first_doc is null or first_doc <> doc_id or first_start <> start")
-        spans = later.select("doc_id", "start", "size").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+        ends, whole = _passages(docs, length, covered=True)
+        spans = ends.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
         packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack_texts, "doc_id long, data binary")
         return materialize_result(packed.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "data", "spans").mapInArrow(
             _remove(hashed), "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))

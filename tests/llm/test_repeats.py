@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from citypicks.llm import repeats
 from citypicks.llm.repeats import remove_repeats
@@ -61,3 +62,20 @@ def test_large_groups_are_sorted_in_parts(monkeypatch):
     monkeypatch.setattr(repeats, "TEXTS_HASHED", 7)
     monkeypatch.setattr(repeats, "SUFFIXES_HELD", 900)
     assert found() == whole and len(whole) > 50
+
+
+def test_covered_runs_equal_all_later_occurrences(monkeypatch):
+    rng = random.Random(8)
+    shared = bytes(rng.choice(b"abc") for _ in range(60))
+    texts = [shared[rng.randint(0, 9):rng.randint(30, 60)] + bytes(rng.choice(b"xyz") for _ in range(rng.randint(0, 9))) for _ in range(400)]
+    rows = pa.RecordBatch.from_arrays([pa.array(np.sort(rng.choices(range(6), k=400))), pa.array([rng.randint(0, 40) for _ in texts]),
+                                       pa.array([rng.randint(0, 500) for _ in texts], pa.int32()), pa.array(texts, pa.binary())], names=["anchor", "doc_id", "start", "bytes"])
+    monkeypatch.setattr(repeats, "ROWS_HELD", 500)
+
+    def covered(found):
+        return {(r["doc_id"], i) for b in found for r in b.to_pylist() if (r.get("first_doc"), r.get("first_start")) != (r["doc_id"], r["start"])
+                for i in range(r["start"], r["start"] + r["size"])}
+
+    everything, runs = (list(repeats._repeats(20, short)(iter([rows]))) for short in (False, True))
+    assert len(everything) > 2 and covered(runs) == covered(everything)
+    assert sum(b.num_rows for b in runs) < sum(b.num_rows for b in everything) / 10
