@@ -4,7 +4,8 @@ Vectors are scaled to length 1 and cut into two halves.  Each half has a codeboo
 its own, and the pairs of nearest codewords form a grid of cells.  A vector looks for
 duplicates in the cells nearest to it, in the order of the least distance at which
 they can hold a vector, and stops when that distance proves that no later cell can hold one.
-So every pair above the similarity is found.
+So every pair above the similarity is found.  Cells are large, and each two of them meet
+once, so a vector is sent to few places.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 
 from citypicks.operators.components import connected_components, settled
 from citypicks.llm.vectors import matrix, usable
+from citypicks.operators.sizing import materialize, temporary_tables
 
 # Vectors the codebooks are fitted on; all vectors are indexed.
 FITTED_VECTORS = 8192
-# Rows a cell should hold, and the most rows of one side that a task compares at once.
-CELL_ROWS, BLOCK_ROWS = 256, 1024
+# Rows of a label that a cell should hold.  Comparing them costs less than sending vectors to many small cells.
+CELL_ROWS = 4096
+# The most rows of one side that meet in a group, and that are compared at once.
+BLOCK_ROWS, TILE_ROWS = 4096, 1024
 
 
 def fit_codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -72,24 +76,20 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _visits(books: tuple[np.ndarray, np.ndarray], dim: int, reach: float):
-    """For every vector its own cell (home) and all cells it has to look into."""
+    """Every vector with its own cell (home) and the cells it has to look into, of each two cells only the later one."""
     half = books[0].shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (whole.slice(k, TILE_ROWS) for whole in batches for k in range(0, whole.num_rows, TILE_ROWS)):
             x = _unit(matrix(batch.column("embedding"), dim))
             (home1, near1), (home2, near2) = cell_bounds(x[:, :half], books[0]), cell_bounds(x[:, half:], books[1])
-            rows, cells = [], []
-            for k in range(len(x)):
-                found = [i * len(books[1]) + j for i, j in nearest_cells(near1[k], near2[k], reach)]
-                rows += [k] * len(found)
-                cells += found
-            home = (home1 * len(books[1]) + home2)[rows]
-            out = batch.select(["vec_id", "label", "copies", "embedding"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cells, pa.int32()), pa.array(home == np.array(cells))],
-                                             names=["vec_id", "label", "copies", "embedding", "cell", "home"])
+            homes, cells = (home1 * len(books[1]) + home2).tolist(), []
+            for k, home in enumerate(homes):
+                found = (i * len(books[1]) + j for i, j in nearest_cells(near1[k], near2[k], reach))
+                cells.append([c for c in found if c >= home])
+            out = batch.select(["vec_id", "label", "copies", "embedding"])
+            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(homes, pa.int32()), pa.array(cells, pa.list_(pa.int32()))],
+                                             names=["vec_id", "label", "copies", "embedding", "home", "cells"])
     return run
 
 
@@ -107,23 +107,37 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator
 
 
 def _compare(dim: int, similarity: float):
+    """Links between the visitors and the residents of a cell, tile by tile."""
     def run(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         out = {"vec_id": [], "n": [], "root": []}
-        if visitors.num_rows and residents.num_rows:
-            x, y = _unit(matrix(visitors["embedding"], dim)), _unit(matrix(residents["embedding"], dim))
-            left, right = visitors["vec_id"].to_numpy(), residents["vec_id"].to_numpy()
-            cosine = x @ y.T
-            linked = cosine >= similarity
-            i, j = np.nonzero(np.abs(cosine - similarity) < 1e-9)
-            linked[i, j] = np.einsum("ij,ij->i", x[i], y[j]) >= similarity
-            linked &= left[:, None] != right
-            counts = linked @ residents["copies"].to_numpy()
+
+        def count(ids: np.ndarray, counts: np.ndarray) -> None:
             some = np.flatnonzero(counts)
-            out["vec_id"], out["n"], out["root"] = left[some].tolist(), counts[some].tolist(), [None] * len(some)
-            for i, r in _forest(linked, left, right):
-                out["vec_id"].append(i)
-                out["n"].append(0)
-                out["root"].append(r)
+            out["vec_id"] += ids[some].tolist()
+            out["n"] += counts[some].tolist()
+            out["root"] += [None] * len(some)
+
+        def side(table: pa.Table) -> list[tuple]:
+            parts = [table.slice(k, TILE_ROWS) for k in range(0, table.num_rows, TILE_ROWS)]
+            return [(p["vec_id"].to_numpy(), p["copies"].to_numpy(), p["away"].to_numpy(), _unit(matrix(p["embedding"], dim))) for p in parts]
+
+        residents = side(residents)
+        for left, copies, away, x in side(visitors):
+            for right, others, _, y in residents:
+                cosine = x @ y.T
+                linked = cosine >= similarity - 1e-9
+                if not linked.any():
+                    continue
+                i, j = np.nonzero(linked & (cosine < similarity + 1e-9))
+                linked[i, j] = np.einsum("ij,ij->i", x[i], y[j]) >= similarity
+                linked &= left[:, None] != right
+                count(left, linked @ others)
+                # Vectors of one cell visit each other; those of two cells meet only here.
+                count(right, (copies * away) @ linked)
+                for i, r in _forest(linked, left, right):
+                    out["vec_id"].append(i)
+                    out["n"].append(0)
+                    out["root"].append(r)
         return pa.table(out, schema=pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("root", pa.int64())]))
     return run
 
@@ -146,20 +160,27 @@ def duplicate_vectors(vectors: DataFrame, similarity: float = 0.98) -> DataFrame
     links = classes.select("vec_id", F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("root")).limit(0)
     if sample.num_rows:
         points, half = _unit(matrix(sample["embedding"], dim)), (dim + 1) // 2
-        size = min(64, max(1, round((rows / CELL_ROWS) ** 0.5)))
+        # Cells hold one label each, so they are sized for the label of a typical vector.
+        n = F.col("count").cast("double")
+        typical = classes.groupBy("label").count().agg(F.sum(n * n) / F.sum(n)).first()[0]
+        size = min(64, max(1, round((typical / CELL_ROWS) ** 0.5)))
         books = fit_codebook(points[:, :half], size), fit_codebook(points[:, half:], size)
-        visits = settled(classes.mapInArrow(_visits(books, dim, 2 - 2 * similarity + 1e-6),
-                                            classes.select("vec_id", "label", "copies", "embedding").schema.simpleString()[7:-1] + ",cell:int,home:boolean"))
-        # Crowded cells are compared block by block: both sides are dealt into blocks, and each block of one meets all of the other.
-        crowd = visits.groupBy("label", "cell").agg(F.ceil(F.sum(F.col("home").cast("int")) / BLOCK_ROWS).cast("int").alias("homes"),
-                                                    F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("guests")).filter("homes > 0")
-        dealt = visits.join(crowd, ["label", "cell"])
-        own = F.pmod(F.xxhash64("vec_id"), F.col("homes")).cast("int"), F.pmod(F.xxhash64("vec_id"), F.col("guests")).cast("int")
-        guests = dealt.withColumn("g", own[1]).withColumn("h", F.explode(F.sequence(F.lit(0), F.col("homes") - 1)))
-        homes = dealt.filter("home").withColumn("h", own[0]).withColumn("g", F.explode(F.sequence(F.lit(0), F.col("guests") - 1)))
-        keys, columns = ["label", "cell", "g", "h"], ["vec_id", "copies", "embedding"]
-        links = settled(guests.select(*keys, *columns).groupBy(*keys).cogroup(homes.select(*[F.col(c).alias(c) for c in keys + columns]).groupBy(*keys))
-                        .applyInArrow(_compare(dim, similarity), "vec_id long, n long, root long"))
+        visits = settled(classes.select("vec_id", "label", "copies", "embedding").mapInArrow(
+            _visits(books, dim, 2 - 2 * similarity + 1e-6),
+            classes.select("vec_id", "label", "copies", "embedding").schema.simpleString()[7:-1] + ",home:int,cells:array<int>"))
+        with temporary_tables(vectors.sparkSession):
+            # Crowded cells are compared block by block: both sides are dealt into blocks, and each block of one meets all of the other.
+            crowd = materialize(visits.select("label", "home", F.explode("cells").alias("cell")).groupBy("label", "cell").agg(
+                F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK_ROWS).cast("int").alias("homes"),
+                F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("guests")).filter("homes > 0"))
+            own = F.pmod(F.xxhash64("vec_id"), F.col("homes")).cast("int"), F.pmod(F.xxhash64("vec_id"), F.col("guests")).cast("int")
+            keys, columns = ["label", "cell", "g", "h"], ["vec_id", "copies", "away", "embedding"]
+            guests = (visits.withColumn("cell", F.explode("cells")).withColumn("away", (F.col("home") != F.col("cell")).cast("long"))
+                      .join(crowd, ["label", "cell"]).withColumn("g", own[1]).withColumn("h", F.explode(F.sequence(F.lit(0), F.col("homes") - 1))))
+            homes = (visits.withColumn("cell", F.col("home")).withColumn("away", F.lit(0).cast("long"))
+                     .join(crowd, ["label", "cell"]).withColumn("h", own[0]).withColumn("g", F.explode(F.sequence(F.lit(0), F.col("guests") - 1))))
+            links = settled(guests.select(*keys, *columns).groupBy(*keys).cogroup(homes.select(*[F.col(c).alias(c) for c in keys + columns]).groupBy(*keys))
+                            .applyInArrow(_compare(dim, similarity), "vec_id long, n long, root long"))
     roots = connected_components(links.filter("root is not null").select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     per_class = (classes.join(links.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
                  .join(roots.withColumnRenamed("id", "vec_id"), "vec_id", "left")

@@ -1,7 +1,10 @@
 """Embedding operators against comparisons of all pairs."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from citypicks.llm import multi_index
 from citypicks.llm.curves import hilbert_keys, nearest_neighbours
 from citypicks.llm.multi_index import duplicate_vectors
 
@@ -25,7 +28,10 @@ def usable_rows(rows, dim):
             if v and None not in v and np.isfinite(v).all() and any(v)}
 
 
-def test_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows, block_rows, tile_rows", [(4096, 4096, 1024), (8, 20, 7)])
+def test_duplicates_equal_all_pairs(spark, monkeypatch, cell_rows, block_rows, tile_rows):
+    for name, rows in zip(("CELL_ROWS", "BLOCK_ROWS", "TILE_ROWS"), (cell_rows, block_rows, tile_rows)):
+        monkeypatch.setattr(multi_index, name, rows)
     rng = np.random.default_rng(1)
     for n, dim in [(700, 16), (40, 1)]:
         rows = rows_of(rng, n, dim)
@@ -47,6 +53,16 @@ def test_duplicates_equal_all_pairs(spark):
         assert got == {i: (len(links[i]), root[i], root[i] == i) for i in links}
 
 
+def test_a_vector_stays_one_row_however_many_cells_it_visits():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 16))
+    books = tuple(multi_index.fit_codebook(half / np.linalg.norm(x, axis=1)[:, None], 20) for half in (x[:, :8], x[:, 8:]))
+    batch = pa.RecordBatch.from_pydict({"vec_id": range(3000), "label": [1] * 3000, "copies": [1] * 3000, "embedding": x.tolist()})
+    out = list(multi_index._visits(books, 16, 0.04)(iter([batch])))
+    assert sum(b.num_rows for b in out) == 3000 and max(b.num_rows for b in out) <= multi_index.TILE_ROWS
+    assert all(home in cells and min(cells) == home for b in out for home, cells in zip(b["home"].to_pylist(), b["cells"].to_pylist()))
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(grid, 3)
