@@ -10,7 +10,7 @@ from citypicks.functions import columns as C
 from citypicks.operators.asof import asof_latest
 from citypicks.operators.context import instant_literal
 from citypicks.operators.sizing import materialize
-from citypicks.sources.weather import parse_weather_payloads, payload_fields, weather_triple
+from citypicks.sources.weather import parse_weather_payloads, payload_fields, weather_triple, with_fields
 
 
 def latest_reading(readings: DataFrame, instant) -> DataFrame:
@@ -48,9 +48,7 @@ def weather_at(ctx: DataFrame, readings: DataFrame, ts: str = "ts", salt: list[s
     the join; repeated copies of a reading are harmless there.  ``keep_slices``
     keeps the as-of slice columns (see ``asof_latest``).
     """
-    f = payload_fields(F.col("http_status"), F.col("payload"))
-    parsed = readings.select("reading_id", "fetched_at", f["usable"].alias("usable"), f["main"].alias("main"),
-                             f["temp"].alias("temp"), f["description"].alias("description"))
+    parsed = with_fields(readings).select("reading_id", "fetched_at", "_fields.*")
     joined = asof_latest(ctx, parsed, ts, "fetched_at", "reading_id",
                          ["reading_id", "usable", "main", "temp", "description"], into="_w", salt=salt,
                          keep_slices=keep_slices)
@@ -87,13 +85,14 @@ def rain_spells(readings: DataFrame) -> DataFrame:
     usable = (parse_weather_payloads(readings).where("usable").withColumn("_rain", C.is_rain("main")).withColumn("_at", at)
               .withColumn("_dry", F.when(~F.col("_rain"), at)).withColumn("_day", F.floor(F.unix_micros("fetched_at") / F.lit(_DAY_MICROS))))
     usable = materialize(usable.select("_day", "_at", "_rain", "_dry"))
-    days = Window.orderBy("_day")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     borders = usable.groupBy("_day").agg(F.min("_dry").alias("_first"), F.max("_dry").alias("_last")).select(
-        "_day", F.last("_last", ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-        F.first("_first", ignorenulls=True).over(days.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
-    within = Window.partitionBy("_day").orderBy("_at")
-    dry_before = F.last("_dry", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    dry_after = F.first("_dry", ignorenulls=True).over(within.rowsBetween(0, Window.unboundedFollowing))
+        "_day", F.last("_last", ignorenulls=True).over(earlier.orderBy("_day")).alias("_before"),
+        F.last("_first", ignorenulls=True).over(earlier.orderBy(F.desc("_day"))).alias("_after"))
+    within = Window.partitionBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    dry_before = F.last("_dry", ignorenulls=True).over(within.orderBy("_at"))
+    # Going backwards, so that each row adds to a running value; a frame up to the day's end would be read anew for every row.
+    dry_after = F.last("_dry", ignorenulls=True).over(within.orderBy(F.desc("_at")))
     rain = (usable.withColumn("_b", dry_before).withColumn("_a", dry_after).where("_rain").join(borders, "_day")
             .withColumn("_spell", F.coalesce("_b", "_before")).withColumn("_end", F.coalesce("_a", "_after")))
     return rain.groupBy("_spell").agg(F.min("_at").alias("_start"), F.min("_end").alias("_end"), F.count(F.lit(1)).alias("readings")).select(
@@ -112,8 +111,7 @@ def known_at_refreshes(readings: DataFrame, refreshes: DataFrame, every_micros:
     def seen_by(time) -> Column:
         return -F.floor(-F.unix_micros(time) / F.lit(every_micros)) * F.lit(every_micros)
 
-    f = payload_fields(F.col("http_status"), F.col("payload"))
-    parsed = readings.select("fetched_at", "reading_id", "landed_at", f["usable"].alias("usable"), f["main"].alias("main"))
+    parsed = with_fields(readings).select("fetched_at", "reading_id", "landed_at", "_fields.usable", "_fields.main")
     row = F.struct("fetched_at", "reading_id", "usable", "main")
     landed = parsed.select(seen_by(F.greatest("fetched_at", "landed_at")).alias("_t"), row.alias("_s"), F.lit(None).cast("struct<fetched_at timestamp,reading_id bigint,usable boolean,main string>").alias("_u"))
     fetched = parsed.where("usable").select(seen_by("fetched_at").alias("_t"), F.lit(None).cast(landed.schema["_s"].dataType).alias("_s"), row.alias("_u"))
@@ -136,8 +134,7 @@ def advice_as_shown(requests: DataFrame, readings: DataFrame, default=preset.ING
     asked = F.unix_micros("requested_at")
     requests = requests.withColumn("refreshed_at", F.timestamp_micros(asked - F.pmod(asked, F.lit(step))))
     known = materialize(known_at_refreshes(readings, requests, step))
-    f = payload_fields(F.col("http_status"), F.col("payload"))
-    usable = readings.where(f["usable"]).select("reading_id", "fetched_at", f["main"].alias("main"))
+    usable = with_fields(readings).where("_fields.usable").select("reading_id", "fetched_at", "_fields.main")
     actual = asof_latest(requests, usable, "requested_at", "fetched_at", "reading_id", ["main"], into="_actual", salt=["request_id"])
     shown = F.when(F.col("shown.usable"), F.col("shown.main")).otherwise(F.lit(default[0]))
     rain = C.is_rain("actual_main")

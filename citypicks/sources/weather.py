@@ -12,8 +12,21 @@ from citypicks import preset
 _AFTER = "end of the landed response"
 
 
-def _present(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant").isNotNull()
+def _parsed_payload(status: Column, payload: Column) -> Column:
+    """The fields of one response as a struct, from a payload that is parsed once for all of them."""
+    def fields(both: Column) -> Column:
+        whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == _AFTER, F.lit(False))
+
+        def value(path: str, kind: str) -> Column:
+            return F.when(whole, F.try_variant_get(both, f"$[0]{path}", kind))
+
+        present = [value(path, "variant").isNotNull() for path in (".weather[0].main", ".weather[0].description", ".main.temp")]
+        return F.struct((F.coalesce(status == 200, F.lit(False)) & present[0] & present[1] & present[2]).alias("usable"),
+                        value(".weather[0].main", "string").alias("main"), value(".main.temp", "double").alias("temp"),
+                        value(".weather[0].description", "string").alias("description"))
+
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_AFTER}"]')))
+    return F.get(F.transform(F.array(both), fields), F.lit(0))
 
 
 def payload_fields(status: Column, payload: Column) -> dict[str, Column]:
@@ -22,20 +35,16 @@ def payload_fields(status: Column, payload: Column) -> dict[str, Column]:
     A response is usable when its status is 200, the body is valid JSON, the
     first ``weather`` element has ``main`` and ``description`` and ``main`` has a
     ``temp`` key (a JSON null temperature is allowed).  Later weather elements
-    are ignored.
+    are ignored.  Each field that is used parses the payload; ``with_fields``
+    parses it once for all.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_AFTER}"]')))
-    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == _AFTER, F.lit(False))
-    v = F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
-    usable = (F.coalesce(status == 200, F.lit(False)) & v.isNotNull()
-              & _present(v, "$.weather[0].main") & _present(v, "$.weather[0].description")
-              & _present(v, "$.main.temp"))
-    return {
-        "usable": usable,
-        "main": F.try_variant_get(v, "$.weather[0].main", "string"),
-        "temp": F.try_variant_get(v, "$.main.temp", "double"),
-        "description": F.try_variant_get(v, "$.weather[0].description", "string"),
-    }
+    parsed = _parsed_payload(status, payload)
+    return {name: parsed[name] for name in ("usable", "main", "temp", "description")}
+
+
+def with_fields(readings: DataFrame, into: str = "_fields") -> DataFrame:
+    """``readings`` with the fields of ``payload_fields`` as a struct instead of their payload."""
+    return readings.withColumn(into, _parsed_payload(F.col("http_status"), F.col("payload"))).drop("payload")
 
 
 def weather_triple(usable: Column, main: Column, temp: Column, description: Column,
@@ -56,9 +65,6 @@ def parse_weather_payloads(readings: DataFrame, default=preset.INGEST_WEATHER_DE
     Repeated deliveries of a reading are identical, so any copy is kept.
     Columns: reading_id, fetched_at, [keep...], http_status, usable, main, temp, description.
     """
-    f = payload_fields(F.col("http_status"), F.col("payload"))
-    parsed = readings.dropDuplicates(["reading_id"]).select(
-        "reading_id", "fetched_at", *keep, "http_status", f["usable"].alias("usable"),
-        f["main"].alias("_main"), f["temp"].alias("_temp"), f["description"].alias("_desc"))
+    parsed = with_fields(readings.dropDuplicates(["reading_id"])).select("reading_id", "fetched_at", *keep, "http_status", "_fields.*")
     return parsed.select("reading_id", "fetched_at", *keep, "http_status", "usable",
-                         *weather_triple(F.col("usable"), F.col("_main"), F.col("_temp"), F.col("_desc"), default))
+                         *weather_triple(F.col("usable"), F.col("main"), F.col("temp"), F.col("description"), default))

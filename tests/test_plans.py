@@ -36,3 +36,17 @@ def test_snapshot_reads_one_payload(spark, data_dir):
 def test_request_jobs_prune_columns(spark, data_dir):
     plan = _plan(jobs.local_time_of_requests(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<request_id:bigint,requested_at:timestamp>" in plan
+
+
+def test_payloads_are_parsed_once(spark, data_dir):
+    from citypicks.operators import weather
+
+    readings = inputs.weather_readings(spark, f"{data_dir}/sf0.001")
+    requests = inputs.dashboard_requests(spark, f"{data_dir}/sf0.001").select("request_id", "requested_at")
+    for df in (jobs.parse_weather_payloads(spark, f"{data_dir}/sf0.001"), weather.weather_at(requests, readings, ts="requested_at").select("request_id", "main", "temp")):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("end of the landed response\"]") == 1
+
+
+def test_rain_spells_read_no_day_anew_for_every_row(spark, data_dir):
+    plan = _plan(jobs.rain_spells(spark, f"{data_dir}/sf0.001"))
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
