@@ -41,6 +41,14 @@ def test_uneven_maps(spark):
     check(spark, square[:100], world[:200])
 
 
+def test_dense_maps_keep_few_leaves_for_each_place(spark):
+    rng = random.Random(7)
+    spots = spark.createDataFrame([(-3.3 + rng.gauss(0, 2e-3), 114.6 + rng.gauss(0, 2e-3)) for _ in range(4000)], "lat double, lon double")
+    spots = spots.withColumn("_cell", nearest._cell("lat", "lon")).localCheckpoint()
+    search, _ = nearest._leaves_to_search(spots, nearest._tree(spots))
+    assert 4000 / nearest.FEW < search.count() < 20 * 4000
+
+
 def test_points_at_one_place_and_none(spark):
     left = spark.createDataFrame([(1, 2.0, 3.0)], "id int, lat double, lon double")
     same = spark.createDataFrame([("b", "x", 2.0, 3.0), ("a", "z", 2.0, 3.0), ("a", "y", 2.0, 3.0)], "kind string, name string, lat double, lon double")
