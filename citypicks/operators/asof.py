@@ -2,9 +2,8 @@
 
 Spark has no native as-of join.  A window over one global time order would run
 in a single task, so the time line is cut into buckets.  Within a bucket a
-running ``last`` over the union of both sides finds the latest right row; a
-small per-bucket table carries the last right row of all earlier buckets into
-buckets that have none yet.  A bucket that holds very many left rows is split
+running ``last`` over the union of both sides finds the latest right row; the
+last right row of all earlier buckets is copied into each bucket, as its first.  A bucket that holds very many left rows is split
 into slices: left rows are hashed across the slices and the bucket's right rows,
 which are few by comparison, are copied into every slice.
 """
@@ -25,18 +24,18 @@ LEFT_ROWS_PER_SLICE = 1_000_000
 def asof_latest(left: DataFrame, right: DataFrame, left_time: str, right_time: str, right_order: str,
                 carry: Sequence[str], into: str = "match", salt: Sequence[str] | None = None,
                 bucket_micros: int = BUCKET_MICROS, rows_per_slice: int = LEFT_ROWS_PER_SLICE,
-                keep_slices: bool = False) -> DataFrame:
+                once: str | None = None) -> DataFrame:
     """Every left row plus a struct column ``into`` holding ``carry`` columns of
     the right row with the greatest (right_time, right_order) whose
     right_time <= left_time; null when there is none.
 
     ``salt`` names left columns hashed to spread a crowded bucket over slices
-    (default: the left time).  With ``keep_slices`` the output keeps the slice
-    columns ``_b`` and ``_s``; it is hash-partitioned by them, so later windows
-    partitioned by them plus a key of equal left rows need no new shuffle.
+    (default: the left time).  ``once`` names a whole-number left column that is equal in
+    exact copies only: one row is kept of them.  Copies share their time and, salted by that
+    column, their slice, so they follow each other there and need no sort of their own.
     """
     left_cols = left.columns
-    salt_cols = list(salt) if salt else [left_time]
+    salt_cols = [once] if once else list(salt) if salt else [left_time]
 
     def bucket(c: str):
         m = F.unix_micros(F.col(c))
@@ -61,26 +60,17 @@ def asof_latest(left: DataFrame, right: DataFrame, left_time: str, right_time: s
     lsl = (lb.join(buckets, "_b")
            .withColumn("_s", F.pmod(F.xxhash64(*salt_cols), F.col("_s_n")).cast("int"))
            .select("_b", "_s", F.col(left_time).alias("_t"), F.lit(1).alias("_k"),
-                   F.lit(None).cast("long").alias("_o"), F.lit(None).cast(rb.schema["_p"].dataType).alias("_p"),
-                   "_carry", F.struct(*[F.col(c) for c in left_cols]).alias("_l")))
-    rsl = (rb.join(buckets.select("_b", "_s_n"), "_b")
+                   F.col(once).cast("long").alias("_o") if once else F.lit(None).cast("long").alias("_o"),
+                   F.lit(None).cast(rb.schema["_p"].dataType).alias("_p"), F.struct(*[F.col(c) for c in left_cols]).alias("_l")))
+    carried = buckets.where(F.col("_carry").isNotNull()).select("_b", F.col("_carry._t").alias("_t"), F.col("_carry._o").alias("_o"),
+                                                                F.col("_carry").alias("_p"), "_s_n")
+    rsl = (rb.join(buckets.select("_b", "_s_n"), "_b").unionByName(carried)
            .select("_b", F.explode(F.sequence(F.lit(0), F.col("_s_n") - 1)).alias("_s"), "_t",
-                   F.lit(0).alias("_k"), "_o", "_p", F.lit(None).cast(buckets.schema["_carry"].dataType).alias("_carry"),
-                   F.lit(None).cast(lsl.schema["_l"].dataType).alias("_l")))
-    running = (Window.partitionBy("_b", "_s").orderBy("_t", "_k", "_o")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = F.coalesce(F.last("_p", ignorenulls=True).over(running), F.col("_carry"))
-    out = (lsl.unionByName(rsl).withColumn("_found", found).where(F.col("_k") == 1))
-    slices = [F.col("_b"), F.col("_s")] if keep_slices else []
-    return out.select("_l.*", F.col("_found").dropFields("_t", "_o").alias(into), *slices)
-
-
-SLICE_COLUMNS = ["_b", "_s"]
-
-
-def first_per_key_in_slices(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` among rows that came out of ``asof_latest`` with
-    ``keep_slices``.  Copies of a left row share its time and salt, hence its
-    slice, so this runs inside the existing partitioning.  For exact copies only."""
-    w = Window.partitionBy(*SLICE_COLUMNS, key).orderBy(key)
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+                   F.lit(0).alias("_k"), "_o", "_p", F.lit(None).cast(lsl.schema["_l"].dataType).alias("_l")))
+    in_time = Window.partitionBy("_b", "_s").orderBy("_t", "_k", "_o")
+    found = F.last("_p", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = lsl.unionByName(rsl).withColumn("_found", found)
+    if once:
+        row = F.struct("_t", "_k", "_o")
+        out = out.withColumn("_copy", F.lag(row).over(in_time).eqNullSafe(row)).where(~F.col("_copy"))
+    return out.where(F.col("_k") == 1).select("_l.*", F.col("_found").dropFields("_t", "_o").alias(into))

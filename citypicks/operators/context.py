@@ -98,8 +98,8 @@ def rule_grid(rules: DataFrame, day_names=preset.DAY_NAMES) -> DataFrame:
 
 
 def category_set_key(categories: Column) -> Column:
-    """A join key for a set of open categories ('' for the empty set)."""
-    return F.array_join(categories, ",")
+    """A short join key for a set of open categories ('' for the empty set), since every request carries it."""
+    return F.when(F.size(categories) == 0, "").otherwise(F.md5(F.array_join(categories, ",")))
 
 
 def match_rules(ctx: DataFrame, grid: DataFrame, hour: str = "local_hour") -> DataFrame:

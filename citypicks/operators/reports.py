@@ -118,11 +118,15 @@ def place_exposure(shown: DataFrame, places: DataFrame) -> DataFrame:
     Columns: kategori, nama_tempat, lat, lon, hero_shows, alternative_shows, sessions.
     """
     hero = F.col("role") == "hero"
-    counts = (shown.groupBy(*PLACE, "session_id")
+    # A number stands for each of the few places, so that counting by place and session holds narrow rows.
+    numbered = materialize(places.select(*PLACE).distinct().withColumn("_place", F.row_number().over(Window.orderBy(*PLACE))))
+    # Dealt out before counting: tasks that serve requests would hold nearly one count for each shown row.
+    dealt = shown.join(F.broadcast(numbered), PLACE).select("_place", "session_id", "role").repartition("_place", "session_id")
+    counts = (dealt.groupBy("_place", "session_id")
               .agg(F.count(F.when(hero, 1)).alias("hero"), F.count(F.when(~hero, 1)).alias("alternative"))
-              .groupBy(*PLACE).agg(F.sum("hero").alias("hero_shows"), F.sum("alternative").alias("alternative_shows"),
-                                   F.count(F.lit(1)).alias("sessions")))
-    return places.select(*PLACE).join(counts, PLACE, "left").fillna(0, ["hero_shows", "alternative_shows", "sessions"])
+              .groupBy("_place").agg(F.sum("hero").alias("hero_shows"), F.sum("alternative").alias("alternative_shows"),
+                                     F.count(F.lit(1)).alias("sessions")))
+    return numbered.join(counts, "_place", "left").drop("_place").fillna(0, ["hero_shows", "alternative_shows", "sessions"])
 
 
 def recommendation_gaps(grid: DataFrame, features: DataFrame, places: DataFrame, gold: DataFrame, requests: DataFrame,

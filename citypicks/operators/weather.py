@@ -33,29 +33,39 @@ def weather_snapshot(readings: DataFrame, instant, default=preset.INGEST_WEATHER
         *weather_triple(f["usable"], f["main"], f["temp"], f["description"], default))
 
 
-def readings_for(readings: DataFrame, since) -> DataFrame:
-    """The readings that can be in force at ``since`` or later, as a filter that reaches the scan."""
+def readings_for(readings: DataFrame, since, until=None) -> DataFrame:
+    """The readings that can be in force at ``since`` or later (up to ``until``), as a filter that reaches the scan."""
+    if until is not None:
+        readings = readings.where(F.col("fetched_at") <= instant_literal(until))
     last = readings.where(F.col("fetched_at") <= instant_literal(since)).agg(F.max(F.unix_micros("fetched_at"))).first()[0]
     return readings.where(F.col("fetched_at") >= instant_literal(since if last is None else last))
 
 
+def readings_for_ticks(readings: DataFrame, every_micros: int) -> DataFrame:
+    """The readings that can be in force at whole multiples of ``every_micros``: the last ones before each.
+
+    Two columns tell which these are, so the payloads of all others are never parsed.
+    """
+    last = readings.groupBy(F.ceil(F.unix_micros("fetched_at") / F.lit(every_micros))).agg(F.max("fetched_at").alias("fetched_at"))
+    return readings.join(last.select("fetched_at"), "fetched_at", "left_semi")
+
+
 def weather_at(ctx: DataFrame, readings: DataFrame, ts: str = "ts", salt: list[str] | None = None,
-               default=preset.INGEST_WEATHER_DEFAULT, keep_slices: bool = False) -> DataFrame:
+               default=preset.INGEST_WEATHER_DEFAULT, once: str | None = None) -> DataFrame:
     """Attach the reading in force at each context's ``ts`` (as-of join).
 
     Adds reading_id (null when none), main, temp, description and is_default
-    (the triple is the default reading).  Readings are parsed once each, before
-    the join; repeated copies of a reading are harmless there.  ``keep_slices``
-    keeps the as-of slice columns (see ``asof_latest``).
+    (the triple is the default reading).  Readings are parsed once each and stored, since the
+    join reads them twice; repeated copies of a reading are harmless there.  ``once`` keeps
+    one of the exact copies of a context (see ``asof_latest``).
     """
-    parsed = with_fields(readings).select("reading_id", "fetched_at", "_fields.*")
+    parsed = materialize(with_fields(readings).select("reading_id", "fetched_at", "_fields.*"))
     joined = asof_latest(ctx, parsed, ts, "fetched_at", "reading_id",
                          ["reading_id", "usable", "main", "temp", "description"], into="_w", salt=salt,
-                         keep_slices=keep_slices)
+                         once=once)
     triple = weather_triple(F.col("_w.usable"), F.col("_w.main"), F.col("_w.temp"), F.col("_w.description"), default)
     d_main, d_temp, d_desc = default
-    slices = ["_b", "_s"] if keep_slices else []
-    out = joined.select(*ctx.columns, *slices, F.col("_w.reading_id").alias("reading_id"), *triple)
+    out = joined.select(*ctx.columns, F.col("_w.reading_id").alias("reading_id"), *triple)
     is_default = (F.col("main").eqNullSafe(F.lit(d_main)) & F.col("temp").eqNullSafe(F.lit(float(d_temp)))
                   & F.col("description").eqNullSafe(F.lit(d_desc)))
     return out.withColumn("is_default", is_default)

@@ -21,7 +21,6 @@ from citypicks import preset, schemas
 from citypicks.functions import columns as C
 from citypicks.operators import cleaning, context, nearest, ranking, reports, serving
 from citypicks.operators import weather as W
-from citypicks.operators.asof import first_per_key_in_slices
 from citypicks.operators.sizing import materialize
 from citypicks.plans import inputs
 from citypicks.sources import holidays as H
@@ -177,9 +176,7 @@ def weather_asof_requests(spark: SparkSession, root: str) -> DataFrame:
     """The reading in force at each request; retried copies are dropped inside
     the as-of partitioning, so requests are shuffled once."""
     reqs = inputs.dashboard_requests(spark, root).select("request_id", "requested_at")
-    joined = W.weather_at(reqs, inputs.weather_readings(spark, root), ts="requested_at", salt=["request_id"],
-                          keep_slices=True)
-    return first_per_key_in_slices(joined, "request_id").select(
+    return W.weather_at(reqs, inputs.weather_readings(spark, root), ts="requested_at", once="request_id").select(
         "request_id", "requested_at", "reading_id", "main", "temp", "description", "is_default")
 
 
@@ -311,9 +308,12 @@ def _contexts_with_recs(ctx: DataFrame, spark: SparkSession, root: str, seed: in
     return ranking.advise(joined, F.col("_rain"))
 
 
+TICK_MICROS = 1_800_000_000
+
+
 def half_hour_ticks(readings: DataFrame, start=None, end=None) -> DataFrame:
     """Every whole or half hour UTC in [start, end] (default: first and last fetched_at).  Column: tick."""
-    step = 1_800_000_000
+    step = TICK_MICROS
     bounds = (readings.agg(F.min("fetched_at").alias("a"), F.max("fetched_at").alias("b")) if start is None or end is None
               else readings.sparkSession.range(1))
     a = context.instant_literal(start) if start is not None else F.col("a")
@@ -331,8 +331,9 @@ TICK_COLUMNS = ["tick", *schemas.RECOMMENDATION_COLUMNS]
 def replay_refresh_cycles(spark: SparkSession, root: str, seed: int = preset.DEFAULT_SEED,
                           start=None, end=None) -> DataFrame:
     """Recommendations of every half-hour refresh in a period, each with its own clock and weather."""
-    ticks = half_hour_ticks(inputs.weather_readings(spark, root), start, end)
-    recs = _contexts_with_recs(ticks, spark, root, seed, ts="tick")
+    readings = inputs.weather_readings(spark, root)
+    ticks = half_hour_ticks(readings, start, end)
+    recs = _contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=W.readings_for_ticks(readings, TICK_MICROS))
     return recs.select(*TICK_COLUMNS)
 
 
@@ -389,8 +390,7 @@ def serve_requests_in_context(spark: SparkSession, root: str, seed: int = preset
     readings = readings if readings is not None else inputs.weather_readings(spark, root)
     rules, holidays, per_set = static or lookup_tables(spark, root, seed)
     timed = context.time_context(reqs.select("request_id", "requested_at", "archetype", *keep), rules, holidays, ts="requested_at")
-    weathered = W.weather_at(timed, readings, ts="requested_at", salt=["request_id"], keep_slices=True)
-    keyed = first_per_key_in_slices(weathered, "request_id").select(
+    keyed = W.weather_at(timed, readings, ts="requested_at", once="request_id").select(
         "request_id", "requested_at", "archetype", "set_key", *keep, F.col("main").alias("weather_main"), C.is_rain("main").alias("_rain"))
     served = serving.serve(keyed, per_set, seed, keys=["set_key"], extra=["requested_at", "weather_main", *keep],
                            universe=F.broadcast(_open_sets(rules).select("set_key").distinct()), rain="_rain")

@@ -34,3 +34,15 @@ def test_asof_matches_brute_force(spark):
     got = {r["lid"]: (None if r["m"] is None else (r["m"]["rid"], r["m"]["val"])) for r in joined.collect()}
     assert len(got) == len(left)
     assert got == _brute(left, right)
+
+
+def test_copies_are_kept_once_without_a_sort_of_their_own(spark):
+    left = [(lid, BASE + dt.timedelta(minutes=lid % 90)) for lid in range(300)]
+    right = [(rid, BASE + dt.timedelta(minutes=7 * rid), f"v{rid}") for rid in range(20)]
+    ldf = spark.createDataFrame(left + left[::3] + left[::9], "lid long, lt timestamp")
+    rdf = spark.createDataFrame(right, "rid long, rt timestamp, val string")
+    joined = asof_latest(ldf, rdf, "lt", "rt", "rid", ["rid", "val"], into="m", once="lid", rows_per_slice=50)
+    rows = joined.collect()
+    assert len(rows) == 300 and {r["lid"]: r["m"] and (r["m"]["rid"], r["m"]["val"]) for r in rows} == _brute(left, right)
+    assert joined._jdf.queryExecution().sparkPlan().toString().count("Window [") == 2  # both share one order
+    assert joined._jdf.queryExecution().executedPlan().initialPlan().toString().count("Sort [_b") == 1
