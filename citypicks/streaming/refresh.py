@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from citypicks import preset, schemas
 from citypicks.functions import columns as C
 from citypicks.operators.weather import readings_for
+from citypicks.operators.sizing import materialize
 from citypicks.plans import inputs, jobs
 from citypicks.streaming.common import BATCH, not_stored_yet, read_sink, read_stream, run, stored_rows, write_batch
 from citypicks.streaming.ingest import FETCH_DATE, new_weather_rows
@@ -114,12 +115,13 @@ def serve_requests(spark: SparkSession, root: str, source: str, sink: str, check
     static = jobs.standing_tables(spark, root, seed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.dropDuplicates(["request_id"]).withColumn(REQUEST_DATE, C.local_date("requested_at", 0))
-        reqs = not_stored_yet(reqs, sink, batch_id, "request_id", REQUEST_DATE).select(batch.columns)
-        first = reqs.agg(F.min(F.unix_micros("requested_at"))).first()[0]
+        reqs = batch.select("request_id", "requested_at", "archetype").withColumn(REQUEST_DATE, C.local_date("requested_at", 0))
+        # Copies within the batch are dropped where it is served.
+        reqs = materialize(not_stored_yet(reqs, sink, batch_id, "request_id", REQUEST_DATE).drop(REQUEST_DATE))
+        first, last = reqs.agg(F.min(F.unix_micros("requested_at")), F.max(F.unix_micros("requested_at"))).first()
         if first is None:
             return
-        readings = readings_for(inputs.weather_readings(spark, root), first)
+        readings = readings_for(inputs.weather_readings(spark, root), first, last)
         served = jobs.serve_requests_in_context(spark, root, seed, requests=reqs, static=static, readings=readings)
         write_batch(served.withColumn(REQUEST_DATE, C.local_date("requested_at", 0)), sink, batch_id, [REQUEST_DATE])
 
