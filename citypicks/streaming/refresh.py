@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 
 from citypicks import preset, schemas
 from citypicks.functions import columns as C
-from citypicks.operators.weather import readings_for
+from citypicks.operators.weather import readings_for, readings_for_ticks
 from citypicks.operators.sizing import materialize
 from citypicks.plans import inputs, jobs
 from citypicks.streaming.common import BATCH, not_stored_yet, read_sink, read_stream, run, stored_rows, write_batch
-from citypicks.streaming.ingest import FETCH_DATE, new_weather_rows
+from citypicks.streaming.ingest import FETCH_DATE
 
 TICK_DATE = "tick_date"
 REQUEST_DATE = "requested_date"
@@ -54,10 +54,9 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
     static = jobs.standing_tables(spark, root, seed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_weather_rows(spark, batch, raw_sink, batch_id)
         # Store raw payloads so every tick can be recomputed from all readings so far.
-        raw = batch.dropDuplicates(["reading_id"]).join(fresh.select("reading_id"), "reading_id", "left_semi")
-        write_batch(raw.withColumn(FETCH_DATE, C.local_date("fetched_at", 0)), raw_sink, batch_id, [FETCH_DATE])
+        raw = batch.dropDuplicates(["reading_id"]).withColumn(FETCH_DATE, C.local_date("fetched_at", 0))
+        write_batch(not_stored_yet(raw, raw_sink, batch_id, "reading_id", FETCH_DATE), raw_sink, batch_id, [FETCH_DATE])
         fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.WEATHER_READINGS.fields)
         stored = stored_rows(spark, raw_sink, f"{fields}, {FETCH_DATE} date")
         everything = stored.where(F.col(BATCH) <= batch_id).drop(FETCH_DATE, BATCH)
@@ -77,7 +76,7 @@ def refresh(spark: SparkSession, root: str, source: str, sink: str, checkpoint:
         day_before = F.date_sub(F.date_from_unix_date(F.lit(start // _DAY_MICROS)), 1)
         recent = stored.where((F.col(BATCH) <= batch_id) & (F.col(FETCH_DATE) >= day_before)).drop(FETCH_DATE, BATCH)
         known = not recent.where(F.unix_micros("fetched_at") <= start).isEmpty()
-        needed = readings_for(recent if known else everything, start)
+        needed = readings_for_ticks(readings_for(recent if known else everything, start), jobs.TICK_MICROS)
         recs = jobs._contexts_with_recs(ticks, spark, root, seed, ts="tick", readings=needed, static=static)
         out = recs.select(*[f.name for f in TICK_SCHEMA.fields]).withColumn(TICK_DATE, C.local_date("tick", 0))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

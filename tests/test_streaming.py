@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from citypicks.operators.weather import readings_for, readings_for_ticks
 from citypicks.plans import jobs
 from citypicks.sources.weather import parse_weather_payloads
 from citypicks.streaming import demand, ingest, refresh
@@ -99,3 +100,12 @@ def test_request_surges_match_a_plain_count(spark, scratch):
     want = {(a, (start + dt.timedelta(minutes=m)).replace(tzinfo=None)): (count(a, m, False), count(a, m, True), count(a, m - 60, False))
             for a in ("Sporty", "Active") for m in range(-120, 300, 15) if count(a, m, False) + count(a, m, True)}
     assert got == want
+
+
+def test_only_readings_in_force_are_parsed(spark):
+    start = B.ts(2026, 1, 5)
+    readings = spark.createDataFrame([(i, start + dt.timedelta(minutes=i)) for i in range(300)], "reading_id long, fetched_at timestamp")
+    first = B.ts(2026, 1, 5).timestamp() * 1_000_000
+    asked = readings_for(readings, int(first) + 100 * 60_000_000, int(first) + 110 * 60_000_000)
+    assert {r.reading_id for r in asked.collect()} == set(range(100, 111))
+    assert {r.reading_id for r in readings_for_ticks(readings, jobs.TICK_MICROS).collect()} == {*range(0, 300, 30), 299}
