@@ -55,11 +55,11 @@ def weather_at(ctx: DataFrame, readings: DataFrame, ts: str = "ts", salt: list[s
     """Attach the reading in force at each context's ``ts`` (as-of join).
 
     Adds reading_id (null when none), main, temp, description and is_default
-    (the triple is the default reading).  Readings are parsed once each and stored, since the
-    join reads them twice; repeated copies of a reading are harmless there.  ``once`` keeps
+    (the triple is the default reading).  Readings are parsed before
+    the join, which reads them twice; repeated copies of a reading are harmless there.  ``once`` keeps
     one of the exact copies of a context (see ``asof_latest``).
     """
-    parsed = materialize(with_fields(readings).select("reading_id", "fetched_at", "_fields.*"))
+    parsed = with_fields(readings).select("reading_id", "fetched_at", "_fields.*")
     joined = asof_latest(ctx, parsed, ts, "fetched_at", "reading_id",
                          ["reading_id", "usable", "main", "temp", "description"], into="_w", salt=salt,
                          once=once)
